@@ -13,9 +13,27 @@ from tidemark.sources import vendor
 from tidemark.sources.tables import read_table
 
 
+_PLANS: dict = {}
+
+
+def reuse_plan(spark: SparkSession, key: tuple, build):
+    """Build a lazy DataFrame once per session and key.
+
+    DataFrames are immutable plans, so jobs that start from the same input
+    (bars, features, scores) share one plan object instead of paying the
+    plan construction again; nothing is cached or computed by this.
+    """
+    full = (id(spark), *key)
+    if full not in _PLANS:
+        _PLANS[full] = build()
+    return _PLANS[full]
+
+
 def load_bars(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     """Clean bars from the ``vendor_bars`` table (see :func:`vendor.ingest_bars`)."""
-    return vendor.ingest_bars(read_table(spark, data_dir, "vendor_bars"), symbols, start, end)
+    key = ("bars", data_dir, tuple(symbols) if symbols else None, start, end)
+    return reuse_plan(spark, key, lambda: vendor.ingest_bars(
+        read_table(spark, data_dir, "vendor_bars"), symbols, start, end))
 
 
 def ingest_vendor_bars(spark: SparkSession, data_dir: str, symbols=None, start=None,

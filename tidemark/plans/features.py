@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import indicators as ind
 from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
-from tidemark.plans.bars import BARS_SQL, load_bars
+from tidemark.plans.bars import BARS_SQL, load_bars, reuse_plan
 
 W = ind.DEFAULT_WINDOWS
 
@@ -147,7 +147,8 @@ def sma_cross_signal(spark: SparkSession, data_dir: str, short_win: int = 10,
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete-row feature table of all ingested symbols."""
-    return ind.feature_table(_bars(spark, data_dir))
+    return reuse_plan(spark, ("features", data_dir),
+                      lambda: ind.feature_table(_bars(spark, data_dir)))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
