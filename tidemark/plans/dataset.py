@@ -26,7 +26,7 @@ def load_model_config(spark: SparkSession, data_dir: str, model: str) -> dict:
 
 
 def load_model_grid(spark: SparkSession, data_dir: str) -> list[dict]:
-    rows = read_table(spark, data_dir, "model_grid").orderBy("model").collect()
+    rows = read_table(spark, data_dir, "model_grid").collect()
     return [r.asDict(recursive=True) for r in rows]
 
 
