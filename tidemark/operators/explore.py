@@ -69,35 +69,83 @@ def feature_histograms(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEA
                       F.when(hi > lo, rows / (F.col("total") * (bin_hi - bin_lo))).alias("density"))
 
 
+def _moment_partials(keys: list[str], cols: list[str]):
+    """Per-partition centred moments (count, means, co-moment matrix) per group."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for key, g in pdf.groupby(keys, sort=False):
+                x = g[cols].to_numpy(dtype="float64")
+                n = x.shape[0]
+                mean = x.mean(axis=0)
+                c = x - mean
+                m2 = c.T @ c
+                key = key if isinstance(key, tuple) else (key,)
+                if key in acc:
+                    n0, mean0, m20 = acc[key]
+                    tot = n0 + n
+                    delta = mean - mean0
+                    acc[key] = (tot, mean0 + delta * n / tot, m20 + m2 + np.outer(delta, delta) * n0 * n / tot)
+                else:
+                    acc[key] = (n, mean, m2)
+        rows = [dict(zip(keys, k), n=v[0], mean=v[1].tolist(), m2=v[2].ravel().tolist()) for k, v in acc.items()]
+        yield pd.DataFrame(rows, columns=[*keys, "n", "mean", "m2"])
+    return run
+
+
+def _merge_to_corr(keys: list[str], cols: list[str]):
+    """Merge a group's partial moments and emit every ordered pair's Pearson r."""
+    import numpy as np
+    import pandas as pd
+    k = len(cols)
+
+    def run(pdf):
+        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+        for _, row in pdf.iterrows():
+            nb, mb, mb2 = row["n"], np.asarray(row["mean"]), np.asarray(row["m2"]).reshape(k, k)
+            tot = n + nb
+            delta = mb - mean
+            m2 = m2 + mb2 + np.outer(delta, delta) * n * nb / tot
+            mean = mean + delta * nb / tot
+            n = tot
+        var = np.diag(m2)
+        out = []
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                if n < 2 or var[i] <= 0 or var[j] <= 0:
+                    r = None
+                elif i == j:
+                    r = 1.0
+                else:
+                    r = float(m2[i, j] / np.sqrt(var[i] * var[j]))
+                out.append((*[pdf[c].iloc[0] for c in keys], a, b, r))
+        return pd.DataFrame(out, columns=[*keys, "feature_a", "feature_b", "r"])
+    return run
+
+
 def correlation_matrix(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURES),
                        keys=("symbol",)) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns per symbol (first half).
-
-    Each row is exploded into its ``k(k+1)/2`` unordered pairs and fed straight
-    into a partial ``corr`` aggregate in the same stage, so only one small
-    buffer per (symbol, pair) is shuffled.  NULL for zero variance or fewer
-    than two rows.
+    """Pearson correlation of every ordered pair of columns per symbol (first half,
+    complete rows).
+
+    Each task folds its rows into per-group centred moments (count, means and
+    the co-moment matrix, merged batch by batch with the pairwise update of
+    Chan et al.), so only one small partial per group and task is shuffled;
+    the partials of a group are then merged and turned into correlations.
+    NULL for zero variance or fewer than two rows.
     """
     keys = keys_of(keys)
     cols = list(cols)
-    half = first_half(features, keys)
-    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                      F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-             for i, a in enumerate(cols) for b in cols[i:]]
-    exploded = half.select(*keys, F.explode(F.array(*pairs)).alias("p")).select(
-        *keys, "p.a", "p.b", "p.x", "p.y")
-    agg = exploded.groupBy(*keys, "a", "b").agg(
-        F.corr("x", "y").alias("r"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"),
-        F.count("x").alias("n"))
-    r = (F.when((F.col("n") < 2) | (F.col("vx") == 0) | (F.col("vy") == 0)
-                | F.col("vx").isNull() | F.col("vy").isNull(), F.lit(None))
-         .when(F.col("a") == F.col("b"), F.lit(1.0))
-         .otherwise(F.col("r")))
-    return (agg.select(*keys, r.alias("r"), F.array_distinct(F.array(
-        F.struct(F.col("a").alias("fa"), F.col("b").alias("fb")),
-        F.struct(F.col("b").alias("fa"), F.col("a").alias("fb")))).alias("_o"))
-            .select(*keys, "r", F.explode("_o").alias("o"))
-            .select(*keys, F.col("o.fa").alias("feature_a"), F.col("o.fb").alias("feature_b"), "r"))
+    half = first_half(features, keys).select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
+    half = half.dropna("any", subset=cols)
+    key_fields = ", ".join(f"`{k}` {half.schema[k].dataType.simpleString()}" for k in keys)
+    partials = half.mapInPandas(_moment_partials(keys, cols),
+                                f"{key_fields}, n long, mean array<double>, m2 array<double>")
+    return partials.groupBy(*keys).applyInPandas(
+        _merge_to_corr(keys, cols), f"{key_fields}, feature_a string, feature_b string, r double")
 
 
 def correlated_pairs(corr: DataFrame, threshold: float = 0.9,

@@ -36,9 +36,26 @@ def build_session(app: str = "tidemark", master: str | None = None,
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    prepare_session(spark)
     return spark
 
 
+RUNTIME_CONF = {
+    # Deep window plans with many NOT NULL columns make constraint inference
+    # grow combinatorially in the optimizer; the filters it would add are
+    # already explicit where they matter.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the runtime settings tidemark plans need to any session (also one
+    the caller built)."""
+    for k, v in RUNTIME_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

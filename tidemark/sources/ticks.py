@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNITS = {"1 day": "day", "1 hour": "hour", "day": "day", "hour": "hour",
-          "1 minute": "minute", "minute": "minute"}
+# Bucket widths in microseconds; buckets are aligned to the UTC epoch, so they
+# are UTC days and hours whatever the session time zone is.
+_UNITS = {"1 day": 86_400_000_000, "day": 86_400_000_000, "1 hour": 3_600_000_000,
+          "hour": 3_600_000_000, "1 minute": 60_000_000, "minute": 60_000_000}
 
 
 def ticks_to_bars(ticks: DataFrame, interval: str = "1 day") -> DataFrame:
@@ -30,7 +32,8 @@ def ticks_to_bars(ticks: DataFrame, interval: str = "1 day") -> DataFrame:
         raise ValueError(f"unsupported interval {interval!r}")
     t = (ticks.filter(F.col("price").isNotNull() & F.col("qty").isNotNull())
          .select("symbol", "tick_id", "trade_ts", "price", "qty",
-                 F.date_trunc(unit, "trade_ts").alias("bucket_start")))
+                 F.timestamp_micros(F.floor(F.unix_micros("trade_ts") / F.lit(unit)) * F.lit(unit))
+                 .alias("bucket_start")))
     trades = (t.groupBy("symbol", "bucket_start", "tick_id")
               .agg(F.min("trade_ts").alias("trade_ts"), F.min("price").alias("price"),
                    F.min("qty").alias("qty")))

@@ -60,7 +60,8 @@ def clean_bar_stream(raw: DataFrame) -> DataFrame:
           & F.col("adj_close").isNotNull() & F.col("volume").isNotNull())
     return raw.filter(ok).select(
         symbol_from_file(F.col("src_file")).alias("symbol"), "src_file",
-        F.col("bar_date").cast("timestamp").alias("ts"), F.col("adj_close").alias("close"))
+        F.timestamp_seconds(F.unix_date("bar_date").cast("long") * 86400).alias("ts"),
+        F.unix_date("bar_date").cast("long").alias("day"), F.col("adj_close").alias("close"))
 
 
 def _mean(xs) -> float:
@@ -85,7 +86,7 @@ def crossover_state_fn(short_win: int, long_win: int):
             position = 0
         if not state.hasTimedOut:
             for pdf in frames:
-                ms = (pd.to_datetime(pdf["ts"]).astype("int64") // 1_000_000).tolist()
+                ms = (pdf["day"].astype("int64") * _DAY_MS).tolist()
                 for m, f, c in zip(ms, pdf["src_file"].tolist(), pdf["close"].tolist()):
                     if last_ms is not None and m <= last_ms:
                         continue
@@ -117,7 +118,7 @@ def crossover_state_fn(short_win: int, long_win: int):
                 position = sig
             prev_s, prev_l = s, l
             last_ms = m
-            out.append((symbol, pd.Timestamp(m, unit="ms").date(), sig, position))
+            out.append((symbol, (pd.Timestamp(0) + pd.Timedelta(milliseconds=m)).date(), sig, position))
         buf_ms = [k[0] for k in keep]
         buf_file = [k[1] for k in keep]
         buf_close = [k[2] for k in keep]
