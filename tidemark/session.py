@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,3 +76,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for tables written to cut lineage."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan (a ledger
+    read by equity, drawdown and trade statistics): every branch then reads
+    the written partitions instead of re-deriving them, and a lost executor
+    re-reads them instead of replaying the lineage.  The hash partitioning
+    of ``df`` is kept, so windows on the same keys need no new exchange.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
