@@ -170,37 +170,43 @@ def feature_profile(features: DataFrame, cols: Sequence[str], keys=("symbol",))
     """Per symbol and column: rows, missing, distinct, range, mean, sample std and
     linearly interpolated quartiles (position ``(n-1)*p`` of the sorted values).
 
-    Quartiles come from a sorted window over the distinct values with their
-    counts, so no group is ever held in memory as a whole.
+    Everything comes from one table of ``(keys, feature, value) -> count``
+    (pre-aggregated map-side, so 0/1 flags collapse to two rows per series):
+    one sorted window over it gives each value's cumulative position and the
+    group mean, and one aggregate gives the rest.  The deviation is summed
+    around the mean (two passes over the counts), not from raw squares, and
+    no group is ever held in memory as a whole.
     """
     keys = keys_of(keys)
     long = to_long(features, cols, keys)
-    basic = long.groupBy(*keys, "feature").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("missing"),
-        F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"))
-    distinct = (long.filter(F.col("value").isNotNull())
-                .groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("c")))
+    counts = long.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    v, c = F.col("value"), F.col("c")
+    cv = F.when(v.isNotNull(), c)
     g = Window.partitionBy(*keys, "feature")
-    ranked = distinct.withColumns({
-        "cum": F.sum("c").over(g.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
-        "n": F.sum("c").over(g)})
-    aggs = [F.count(F.lit(1)).alias("distinct")]
+    ranked = counts.withColumns({
+        "cum": F.sum(cv).over(g.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
+        "n": F.sum(cv).over(g),
+        "_mean": F.sum(cv * v).over(g) / F.sum(cv).over(g)})
+    aggs = [F.sum(c).alias("rows"), F.sum(F.when(v.isNull(), c)).alias("_missing"),
+            F.count(v).alias("distinct"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.max("_mean").alias("mean"), F.max("n").alias("_n"),
+            F.sum(F.when(v.isNotNull(), c * F.pow(v - F.col("_mean"), 2))).alias("_ss")]
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (F.col("n") - 1) * F.lit(p)
         lo = F.floor(pos)
-        aggs.append(F.min(F.when(F.col("cum") > lo, F.col("value"))).alias(f"_{name}_lo"))
-        aggs.append(F.min(F.when(F.col("cum") > lo + 1, F.col("value"))).alias(f"_{name}_hi"))
-        aggs.append(F.first(pos - lo).alias(f"_{name}_f"))
-    q = ranked.groupBy(*keys, "feature").agg(*aggs)
+        aggs.append(F.min(F.when(F.col("cum") > lo, v)).alias(f"_{name}_lo"))
+        aggs.append(F.min(F.when(F.col("cum") > lo + 1, v)).alias(f"_{name}_hi"))
+        aggs.append(F.max(pos - lo).alias(f"_{name}_f"))
+    out = ranked.groupBy(*keys, "feature").agg(*aggs)
     qcols = []
     for name in ("q1", "median", "q3"):
         lo_v, hi_v, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         qcols.append(F.when(f == 0, lo_v).otherwise(lo_v + f * (hi_v - lo_v)).alias(name))
-    out = basic.join(q.select(*keys, "feature", "distinct", *qcols), [*keys, "feature"], "left")
-    return out.select(*keys, "feature", "rows", "missing",
-                      F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"),
-                      "min", "max", "mean", "std", "q1", "median", "q3")
+    std = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return out.select(*keys, "feature", F.col("rows").cast("long").alias("rows"),
+                      F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("missing"),
+                      F.col("distinct").cast("long").alias("distinct"),
+                      "min", "max", "mean", std.alias("std"), *qcols)
 
 
 def feature_series(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURES),
