@@ -55,3 +55,36 @@ def test_feature_profile_matches_brute_force(spark):
                 assert g is None, (k, col, g)
             else:
                 assert g is not None and math.isclose(g, v, rel_tol=1e-9, abs_tol=1e-9), (k, col, g, v)
+
+
+def test_feature_histograms_match_brute_force(spark):
+    import datetime as dt
+    rng = np.random.default_rng(11)
+    rows = []
+    for s, n in (("S1", 61), ("S2", 9)):
+        for k in range(n):
+            a = None if k == 3 else float(np.round(rng.normal(0, 1), 1))   # rounded: repeated values
+            rows.append((s, dt.date(2024, 1, 1) + dt.timedelta(days=k), a, 5.0))
+    df = spark.createDataFrame(rows, "symbol string, date date, a double, const double")
+    bins = 4
+    got = {(r["symbol"], r["feature"], r["bin"]): r for r in
+           ex.feature_histograms(df, ["a", "const"], bins).collect()}
+    pdf = pd.DataFrame(rows, columns=["symbol", "date", "a", "const"])
+    expected = 0
+    for s, g in pdf.groupby("symbol"):
+        half = g.sort_values("date").head(len(g) // 2)
+        for c in ("a", "const"):
+            x = half[c].dropna().to_numpy()
+            lo, hi = x.min(), x.max()
+            idx = np.zeros(len(x), int) if hi == lo else np.minimum(
+                np.floor(bins * (x - lo) / (hi - lo)).astype(int), bins - 1)
+            for b in range(bins):
+                r = got[(s, c, b)]
+                expected += 1
+                assert r["rows"] == int((idx == b).sum())
+                if hi == lo:
+                    assert r["density"] is None
+                else:
+                    width = (hi - lo) / bins
+                    assert math.isclose(r["density"], r["rows"] / (len(x) * width), rel_tol=1e-9)
+    assert len(got) == expected

@@ -46,24 +46,33 @@ def indicator_rates(features: DataFrame, flags: Sequence[str] = tuple(FLAG_FEATU
 def feature_histograms(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURES),
                        bins: int = 20, keys=("symbol",)) -> DataFrame:
     """Equal-width histograms per symbol and feature over the first half, all bins
-    listed (empty ones with 0 rows); density is NULL for a constant feature."""
+    listed (empty ones with 0 rows); density is NULL for a constant feature.
+
+    One chain over a ``(keys, feature, value) -> count`` table (pre-aggregated
+    map-side): a window gives each group's range and total, values fall into
+    bins, and each group's at most ``bins`` counts are laid out over every
+    bin, so the feature table is computed once.
+    """
     keys = keys_of(keys)
     long = to_long(first_half(features, keys), cols, keys).filter(F.col("value").isNotNull())
-    stats = long.groupBy(*keys, "feature").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("total"))
+    counts = long.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    g = Window.partitionBy(*keys, "feature")
+    counts = counts.withColumns({"lo": F.min("value").over(g), "hi": F.max("value").over(g),
+                                 "total": F.sum("c").over(g)})
     lo, hi = F.col("lo"), F.col("hi")
     x = F.col("value")
     b = F.when(hi == lo, F.lit(0)).otherwise(
         F.least(F.floor(F.lit(float(bins)) * (x - lo) / (hi - lo)), F.lit(bins - 1))).cast("int")
-    counts = (long.join(stats, [*keys, "feature"]).groupBy(*keys, "feature", b.alias("bin"))
-              .agg(F.count(F.lit(1)).alias("rows")))
+    per_bin = counts.groupBy(*keys, "feature", "lo", "hi", "total", b.alias("bin")).agg(
+        F.sum("c").alias("rows"))
+    per_group = per_bin.groupBy(*keys, "feature", "lo", "hi", "total").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("_rows"))
+    out = per_group.select(*keys, "feature", "lo", "hi", "total", "_rows",
+                           F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     step = (hi - lo) / F.lit(float(bins))
-    grid = stats.select(*keys, "feature", "lo", "hi", "total",
-                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, [*keys, "feature", "bin"], "left")
     bin_lo = lo + F.col("bin") * step
     bin_hi = F.when(F.col("bin") == bins - 1, hi).otherwise(lo + (F.col("bin") + 1) * step)
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    rows = F.coalesce(F.element_at("_rows", F.col("bin")), F.lit(0)).cast("long")
     return out.select(*keys, "feature", "bin", bin_lo.alias("bin_lo"), bin_hi.alias("bin_hi"),
                       rows.alias("rows"),
                       F.when(hi > lo, rows / (F.col("total") * (bin_hi - bin_lo))).alias("density"))
