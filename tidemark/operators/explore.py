@@ -164,15 +164,12 @@ def correlated_pairs(corr: DataFrame, threshold: float = 0.9,
     empty list."""
     keys = keys_of(keys)
     order = F.create_map(*[x for k, c in enumerate(cols) for x in (F.lit(c), F.lit(k))])
-    hits = corr.filter((F.col("feature_a") != F.col("feature_b")) & (F.abs("r") >= threshold))
-    found = hits.groupBy(*keys, F.col("feature_a").alias("feature")).agg(
-        F.array_sort(F.collect_list(F.struct(
+    hit = (F.col("feature_a") != F.col("feature_b")) & (F.abs("r") >= threshold)
+    found = corr.groupBy(*keys, F.col("feature_a").alias("feature")).agg(
+        F.array_sort(F.collect_list(F.when(hit, F.struct(
             F.element_at(order, F.col("feature_b")).alias("k"),
-            F.format_string("%s:%.2f", F.col("feature_b"), F.col("r")).alias("label")))).alias("_p"))
-    base = corr.select(*keys, F.col("feature_a").alias("feature")).distinct()
-    return (base.join(found, [*keys, "feature"], "left")
-            .select(*keys, "feature", F.coalesce(F.transform("_p", lambda s: s["label"]),
-                                                 F.array().cast("array<string>")).alias("partners")))
+            F.format_string("%s:%.2f", F.col("feature_b"), F.col("r")).alias("label"))))).alias("_p"))
+    return found.select(*keys, "feature", F.transform("_p", lambda s: s["label"]).alias("partners"))
 
 
 def feature_profile(features: DataFrame, cols: Sequence[str], keys=("symbol",)) -> DataFrame:

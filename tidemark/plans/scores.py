@@ -14,6 +14,7 @@ from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
 from tidemark.plans.bars import load_bars, reuse_plan
 from tidemark.plans.features import load_features
+from tidemark.session import cut_lineage
 from tidemark.sources.scores import SCORE_KEYS, clean_scores
 from tidemark.sources.tables import read_table
 
@@ -93,7 +94,11 @@ def _weights(spark, data_dir, bins=5, max_weight=5.0):
 def weighted_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted log loss and weighted AUC per model and role."""
     df = (_labelled(spark, data_dir).join(_weights(spark, data_dir), ["symbol", "date"], "left")
-          .withColumn("weight", F.coalesce(F.col("sample_weight"), F.lit(1.0))))
+          .select("model", "role", "pred_up_proba", "label",
+                  F.coalesce(F.col("sample_weight"), F.lit(1.0)).alias("weight")))
+    # Log loss and AUC both read the weighted scores: checkpoint them once
+    # instead of deriving the feature table and weights twice.
+    df = cut_lineage(df)
     keys = ["model", "role"]
     return (ev.weighted_log_loss(df, keys).join(ev.weighted_auc(df, keys), keys)
             .select(*keys, "rows", "log_loss", "weighted_auc"))
