@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.series import keys_of, trailing, whole, with_series_index
 from tidemark.operators.indicators import REAL_FEATURES
+from tidemark.session import cut_lineage
 
 ROLES = ("train", "val", "test")
 TARGETS = ("forward_move", "forward_change")
@@ -234,8 +235,11 @@ def sequence_windows(dataset: DataFrame, seq_len: int = 20, keys=("symbol",),
     df = with_series_index(dataset, keys)
     w = trailing(keys, seq_len)
     weight = F.col(WEIGHT) if WEIGHT in dataset.columns else F.lit(1.0)
-    return (df.withColumn("window", F.collect_list(_frames(cols)).over(w))
-            .filter(F.size("window") == seq_len)
+    # The frame's row count decides completeness, so a consumer that only
+    # needs keys and dates never builds the window arrays.
+    return (df.withColumns({"_n": F.count(F.lit(1)).over(w),
+                            "window": F.collect_list(_frames(cols)).over(w)})
+            .filter(F.col("_n") == seq_len)
             .select(*keys, "date", "window", F.col(LABEL).cast("int").alias("label"),
                     F.coalesce(weight.cast("double"), F.lit(1.0)).alias("weight")))
 
@@ -289,7 +293,9 @@ def batch_examples(windows: DataFrame, batch_size: int = 128, seed: int = 0,
     """
     keys = keys_of(keys)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("date"))
-    df = windows.withColumns({"_h": h, "_bk": F.pmod(h, F.lit(buckets))})
+    # Bucket sizes and ranks both read the hashed keys: checkpoint that narrow
+    # frame once rather than deriving the windows twice.
+    df = cut_lineage(windows.select(*keys, "role", "date").withColumns({"_h": h, "_bk": F.pmod(h, F.lit(buckets))}))
     counts = df.groupBy("role", "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
     from pyspark.sql import Window
     offsets = counts.select("role", "_bk", F.coalesce(F.sum("_cnt").over(
