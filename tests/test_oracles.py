@@ -23,6 +23,8 @@ CASES = [
     ("by_method", dataset.features_by_method, dataset.FEATURES_BY_METHOD_SQL, ["method"]),
     ("best_iteration", scores.best_iteration, scores.BEST_ITERATION_SQL, ["run_id", "model", "metric"]),
     ("score_stddev", scores.score_stddev, scores.SCORE_STDDEV_SQL, ["model", "symbol", "role"]),
+    ("roc_auc", scores.roc_auc, scores.ROC_AUC_SQL, ["model", "symbol", "role"]),
+    ("score_deciles", scores.score_deciles, scores.SCORE_DECILES_SQL, ["model", "symbol", "role", "k"]),
     ("latest_results", reports.latest_backtest_results, reports.LATEST_BACKTEST_RESULTS_SQL,
      ["file_name", "name"]),
     ("result_files", reports.read_result_files, reports.READ_RESULT_FILES_SQL,

@@ -13,7 +13,7 @@ from tidemark.operators import indicators as ind
 from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
 from tidemark.plans.bars import load_bars, reuse_plan
-from tidemark.plans.features import load_features
+from tidemark.plans.features import FORWARD_LABEL_SQL, load_features
 from tidemark.session import cut_lineage
 from tidemark.sources.scores import SCORE_KEYS, clean_scores
 from tidemark.sources.tables import read_table
@@ -278,3 +278,38 @@ WITH s AS (
   FROM model_scores GROUP BY ALL)
 SELECT model, symbol, role, count(*) AS rows, stddev_pop(p) AS score_std FROM s GROUP BY ALL
 """
+
+# Scores with the symbol taken from the series file name, exact repeats once.
+CLEAN_SCORES_SQL = """
+SELECT model, upper(regexp_replace(regexp_replace(src_file, '\\.[cC][sS][vV]$', ''), '^\\^', '')) AS symbol,
+       role, bar_date AS date, arg_min(pred_up_proba, src_file) AS p
+FROM model_scores GROUP BY ALL"""
+
+# Exact AUC from mid-ranks: (sum of positive mid-ranks - P(P+1)/2) / (P*N).
+ROC_AUC_SQL = f"""
+WITH s AS ({CLEAN_SCORES_SQL}),
+l AS ({FORWARD_LABEL_SQL}),
+j AS (SELECT s.model, s.symbol, s.role, s.p, l.forward_move AS label
+      FROM s JOIN l ON s.symbol = l.symbol AND s.date = l.date WHERE l.forward_move IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY model, symbol, role ORDER BY p)
+               + (count(*) OVER (PARTITION BY model, symbol, role, p) - 1) / 2.0 AS midrank FROM j),
+g AS (SELECT model, symbol, role, count(*) FILTER (WHERE label = 1) AS positives,
+             count(*) FILTER (WHERE label = 0) AS negatives,
+             sum(midrank) FILTER (WHERE label = 1) AS rank_sum
+      FROM r GROUP BY model, symbol, role)
+SELECT model, symbol, role, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM g
+"""
+
+# Decile k = sorted score at index floor(k/10 * N), the product taken in double.
+SCORE_DECILES_SQL = f"""
+WITH s AS ({CLEAN_SCORES_SQL}),
+r AS (SELECT model, symbol, role, p,
+             row_number() OVER (PARTITION BY model, symbol, role ORDER BY p) - 1 AS idx,
+             count(*) OVER (PARTITION BY model, symbol, role) AS n FROM s),
+k AS (SELECT unnest(range(1, 10)) AS k)
+SELECT model, symbol, role, CAST(k AS INTEGER) AS k, p AS value
+FROM r JOIN k ON idx = floor(CAST(k AS DOUBLE) / 10.0 * CAST(n AS DOUBLE))
+"""
