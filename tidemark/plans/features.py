@@ -259,6 +259,26 @@ SELECT symbol, date, sum(CASE WHEN high <> low THEN ((close - low) - (high - clo
                               ROWS UNBOUNDED PRECEDING) AS chaikin FROM s
 """
 
+# Chaikin line over the symbol's total volume.
+CHAIKIN_AD_NORMALIZED_SQL = f"""
+WITH c AS ({CHAIKIN_AD_SQL}),
+b AS ({BARS_SQL}),
+v AS (SELECT symbol, sum(volume) AS total FROM b GROUP BY symbol)
+SELECT c.symbol, c.date, CASE WHEN v.total <> 0 THEN c.chaikin / v.total END AS chaikin_norm
+FROM c JOIN v ON c.symbol = v.symbol
+"""
+
+# Trailing 20-row mean of true range from row 20 on, rows before it back-filled.
+ATR_SMA_SQL = f"""{_SERIES},
+t AS (SELECT *, CASE WHEN i >= 1 THEN greatest(high - low, abs(high - prev_close), abs(low - prev_close))
+                END AS tr FROM s),
+a AS (SELECT *, CASE WHEN i >= 20 THEN avg(tr) OVER (PARTITION BY symbol ORDER BY date
+                                                     ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS raw
+      FROM t)
+SELECT symbol, date, CASE WHEN i < 20 THEN max(CASE WHEN i = 20 THEN raw END) OVER (PARTITION BY symbol)
+                          ELSE raw END AS atr_sma FROM a
+"""
+
 OBV_SQL = f"""{_SERIES}
 SELECT symbol, date, CAST(sum(CASE WHEN i = 0 THEN volume WHEN close > prev_close THEN volume
                                    WHEN close < prev_close THEN -volume ELSE 0 END)

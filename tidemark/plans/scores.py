@@ -12,7 +12,7 @@ from tidemark.operators import evaluate as ev
 from tidemark.operators import indicators as ind
 from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
-from tidemark.plans.bars import load_bars, reuse_plan
+from tidemark.plans.bars import BARS_SQL, load_bars, reuse_plan
 from tidemark.plans.features import FORWARD_LABEL_SQL, load_features
 from tidemark.session import cut_lineage
 from tidemark.sources.scores import SCORE_KEYS, clean_scores
@@ -313,3 +313,22 @@ k AS (SELECT unnest(range(1, 10)) AS k)
 SELECT model, symbol, role, CAST(k AS INTEGER) AS k, p AS value
 FROM r JOIN k ON idx = floor(CAST(k AS DOUBLE) / 10.0 * CAST(n AS DOUBLE))
 """
+
+# Each cleaned score with the prices and volume of its bar.
+SCORED_BARS_SQL = f"""
+WITH s AS ({CLEAN_SCORES_SQL}), b AS ({BARS_SQL})
+SELECT s.model, s.symbol, s.role, s.date, b.open, b.high, b.low, b.close, b.volume, s.p AS pred_up_proba
+FROM s JOIN b ON s.symbol = b.symbol AND s.date = b.date
+"""
+
+# Pooled median and 20-bin histogram over [0, 1] per model and role, every bin listed.
+SCORE_DISTRIBUTION_SQL = f"""
+WITH s AS ({CLEAN_SCORES_SQL}),
+m AS (SELECT model, role, median(p) AS median FROM s GROUP BY model, role),
+c AS (SELECT model, role, CAST(least(floor(p * 20), 19) AS INTEGER) AS bin, count(*) AS rows
+      FROM s GROUP BY ALL),
+g AS (SELECT model, role, median, unnest(range(0, 20)) AS bin FROM m)
+SELECT g.model, g.role, CAST(g.bin AS INTEGER) AS bin, CAST(g.bin AS DOUBLE) / 20.0 AS bin_lo,
+       coalesce(c.rows, 0) AS rows, g.median
+FROM g LEFT JOIN c ON g.model = c.model AND g.role = c.role AND g.bin = c.bin
+"""
