@@ -33,6 +33,8 @@ CASES = [
      ["file_name", "name"]),
     ("result_files", reports.read_result_files, reports.READ_RESULT_FILES_SQL,
      ["symbol", "role", "strategy", "run_ts", "name"]),
+    ("comparison", reports.strategy_comparison, reports.STRATEGY_COMPARISON_SQL,
+     ["strategy", "symbol", "role", "metric"]),
 ]
 
 

@@ -120,3 +120,18 @@ SELECT split_part(file_name, '_', 1) AS symbol, split_part(file_name, '_', 2) AS
        run_ts, name, value
 FROM result_cells
 """
+
+# The compared metrics of the current files, read as numbers: the text before
+# 'days' (if any), trimmed; 'nan' is NULL, other text that is not a number is dropped.
+STRATEGY_COMPARISON_SQL = f"""
+WITH l AS ({LATEST_BACKTEST_RESULTS_SQL}),
+f AS (SELECT split_part(file_name, '_', 1) AS symbol, split_part(file_name, '_', 2) AS role,
+             regexp_replace(substr(file_name, length(split_part(file_name, '_', 1))
+                                   + length(split_part(file_name, '_', 2)) + 3), '_result\\.csv$', '') AS strategy,
+             name, trim(CASE WHEN strpos(value, 'days') > 0 THEN split_part(value, 'days', 1) ELSE value END) AS head
+      FROM l WHERE name IN ({", ".join("'" + n + "'" for n in res.COMPARED_METRICS)})),
+n AS (SELECT *, TRY_CAST(head AS DOUBLE) AS num FROM f)
+SELECT strategy, symbol, role, name AS metric,
+       CASE WHEN lower(head) = 'nan' OR isnan(num) THEN NULL ELSE num END AS value
+FROM n WHERE num IS NOT NULL OR lower(head) = 'nan'
+"""
