@@ -16,6 +16,7 @@ CASES = [
     ("rolling_volume", features.rolling_volume, features.ROLLING_VOLUME_SQL, ["symbol", "date"]),
     ("rolling_price", features.rolling_price, features.ROLLING_PRICE_SQL, ["symbol", "date"]),
     ("bollinger", features.bollinger_bands, features.BOLLINGER_BANDS_SQL, ["symbol", "date"]),
+    ("bollinger_flags", features.bollinger_flags, features.BOLLINGER_FLAGS_SQL, ["symbol", "date"]),
     ("chaikin", features.chaikin_ad, features.CHAIKIN_AD_SQL, ["symbol", "date"]),
     ("obv", features.obv, features.OBV_SQL, ["symbol", "date"]),
     ("sma_signal", features.sma_cross_signal, features.SMA_CROSS_SIGNAL_SQL, ["symbol", "date"]),

@@ -253,6 +253,27 @@ SELECT symbol, date,
 FROM m
 """
 
+
+def _bollinger_flags_sql(windows=W) -> str:
+    zones = ", ".join(
+        f"coalesce(close > (mid{n} + 2 * sd{n}) + 1e-9 * abs(mid{n} + 2 * sd{n}), false) AS up{n}, "
+        f"coalesce(close < (mid{n} - 2 * sd{n}) - 1e-9 * abs(mid{n} - 2 * sd{n}), false) AS dn{n}"
+        for n in windows)
+    flags = ", ".join(
+        f"CASE WHEN up{n} AND NOT coalesce(lag(up{n}) OVER w, false) THEN 1 ELSE 0 END AS is_boll{n}_gold, "
+        f"CASE WHEN dn{n} AND NOT coalesce(lag(dn{n}) OVER w, false) THEN 1 ELSE 0 END AS is_boll{n}_dead"
+        for n in windows)
+    return f"""{_SERIES},
+m AS (SELECT symbol, date, close, {_rolling_sql('close', [('mid{n}', 'avg'), ('sd{n}', 'stddev_pop')], windows)}
+      FROM s),
+z AS (SELECT symbol, date, {zones} FROM m)
+SELECT symbol, date, {flags} FROM z WINDOW w AS (PARTITION BY symbol ORDER BY date)
+"""
+
+
+# Entering the zone above the upper (gold) or below the lower (dead) band.
+BOLLINGER_FLAGS_SQL = _bollinger_flags_sql()
+
 CHAIKIN_AD_SQL = f"""{_SERIES}
 SELECT symbol, date, sum(CASE WHEN high <> low THEN ((close - low) - (high - close)) / (high - low) * volume
                               ELSE 0 END) OVER (PARTITION BY symbol ORDER BY date
