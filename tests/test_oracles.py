@@ -27,6 +27,7 @@ CASES = [
     ("roc_auc", scores.roc_auc, scores.ROC_AUC_SQL, ["model", "symbol", "role"]),
     ("score_deciles", scores.score_deciles, scores.SCORE_DECILES_SQL, ["model", "symbol", "role", "k"]),
     ("scored_bars", scores.scored_bars, scores.SCORED_BARS_SQL, ["model", "symbol", "role", "date"]),
+    ("decile_strength", scores.decile_strength, scores.DECILE_STRENGTH_SQL, ["model", "symbol", "role", "date"]),
     ("score_distribution", scores.score_distribution, scores.SCORE_DISTRIBUTION_SQL, ["model", "role", "bin"]),
     ("atr_sma", features.atr_sma, features.ATR_SMA_SQL, ["symbol", "date"]),
     ("chaikin_norm", features.chaikin_ad_normalized, features.CHAIKIN_AD_NORMALIZED_SQL, ["symbol", "date"]),

@@ -332,3 +332,19 @@ SELECT g.model, g.role, CAST(g.bin AS INTEGER) AS bin, CAST(g.bin AS DOUBLE) / 2
        coalesce(c.rows, 0) AS rows, g.median
 FROM g LEFT JOIN c ON g.model = c.model AND g.role = c.role AND g.bin = c.bin
 """
+
+# pos = bounds of [0, d1..d9, 1] strictly below the score; strength from the
+# table of signals.DECILE_STRENGTHS by pos, NULL above 1.
+DECILE_STRENGTH_SQL = f"""
+WITH s AS ({CLEAN_SCORES_SQL}),
+d AS ({SCORE_DECILES_SQL}),
+c AS (SELECT s.model, s.symbol, s.role, s.date, s.p,
+             count(d.value) FILTER (WHERE d.value < s.p) AS below
+      FROM s LEFT JOIN d ON s.model = d.model AND s.symbol = d.symbol AND s.role = d.role
+      GROUP BY s.model, s.symbol, s.role, s.date, s.p),
+q AS (SELECT *, below + CASE WHEN p > 0 THEN 1 ELSE 0 END + CASE WHEN p > 1 THEN 1 ELSE 0 END AS pos FROM c)
+SELECT model, symbol, role, date,
+       CASE WHEN pos <= 10 THEN CAST(list_extract([{", ".join(str(v) for v in sig.DECILE_STRENGTHS)}], pos + 1)
+                                     AS DOUBLE) END AS strength
+FROM q
+"""
