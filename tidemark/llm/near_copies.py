@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import group_cuts
 from tidemark.llm.components import connected_components
-from tidemark.llm.pairs import meet
+from tidemark.llm.pairs import groups_of, in_pools, pair_here
 from tidemark.llm.words import grams, mix, row_chunks, text_bytes, within_row, words
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
@@ -31,7 +31,6 @@ from tidemark.sources.tables import read_table
 SYMBOLS = 160
 CHUNKS, CHUNK = 8, 5
 SLACK = 4.5
-POOL_ROWS = 16384
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, SYMBOLS, np.uint64) * np.uint64(2) \
     + np.uint64(1)
@@ -112,20 +111,14 @@ def alike(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
 
 
 def alike_across(pool: pa.Table, similarity: float) -> pa.Table:
-    """Pairs of one group, but different components, whose signatures agree in enough symbols."""
-    pool = pool.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
-    symbols = signatures(pool["signature"])
-    ids, key, low, high, part, component = (
-        pool[x].to_numpy() for x in ("doc_id", "key", "low", "high", "part", "component"))
-    new = np.flatnonzero((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+    """Pairs of one key, but different components, whose signatures agree in enough symbols."""
     found = [np.zeros((0, 2), np.int64)]
-    for first, last in zip(np.r_[0, new], np.r_[new, len(ids)], strict=True):
-        own = slice(first, last)
-        for k in range(first, last):
-            other = (component[own] != component[k]) & (ids[own] > ids[k])
-            if low[k] != high[k]:
-                other &= part[own] != part[k]
-            other = first + np.flatnonzero(other)
+    for group in groups_of(pool, "key"):
+        symbols, ids, component = (
+            signatures(group["signature"]), group["doc_id"].to_numpy(), group["component"].to_numpy())
+        open_ = pair_here(group) & (component[:, None] != component) & (ids[:, None] < ids)
+        for k, others in enumerate(open_):
+            other = np.flatnonzero(others)
             near = other[(symbols[other] == symbols[k]).sum(1) >= least_matches(similarity)]
             found.append(np.c_[np.full(len(near), ids[k]), ids[near]])
     pairs = np.unique(np.concatenate(found), axis=0)
@@ -191,10 +184,8 @@ def pairs_across(met: DataFrame, one: DataFrame, groups: DataFrame, similarity:
     component = F.coalesce("component", "doc_id").alias("component")
     by_key = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", component)
     split = by_key.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rows = cut_lineage(meet(by_key.join(split.select("key"), "key"), "key", "doc_id"))
-    pools = F.lit(rows.count() // POOL_ROWS + 1)
-    return rows.join(one.select("doc_id", "signature"), "doc_id") \
-        .withColumn("pool", F.pmod(F.xxhash64("key", "low", "high"), pools)).groupBy("pool") \
+    rows = in_pools(by_key.join(split.select("key"), "key"), "key", "doc_id")
+    return rows.join(one.select("doc_id", "signature"), "doc_id").groupBy("pool") \
         .applyInArrow(lambda t: alike_across(t, similarity), "a bigint, b bigint").distinct()
 
 
