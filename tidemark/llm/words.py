@@ -70,19 +70,40 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
         first = last
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
+def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after it."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    codes = (_LOWER_BYTE_CODES if lower else _BYTE_CODES)[data] * _powers(_STEP, len(data))
+    return (np.flatnonzero(inside[1:] & (~inside[:-1] | edge)),
+            np.flatnonzero(inside[:-1] & (~inside[1:] | edge)))
+
+
+def _sums(data: np.ndarray, lower: bool) -> np.ndarray:
+    """Running sums from which `_code` takes the code of any run of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes, out=sums[1:])
-    code = (sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, len(data) + 1)[starts]
-    row = np.searchsorted(offsets, starts, "right") - 1
-    return Words(row, mix(code + (ends - starts).astype(np.uint64)))
+    np.cumsum((_LOWER_BYTE_CODES if lower else _BYTE_CODES)[data] * _powers(_STEP, len(data)), out=sums[1:])
+    return sums
+
+
+def _code(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    code = (sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, len(sums))[starts]
+    return mix(code + (ends - starts).astype(np.uint64))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
+    starts, ends = _bounds(data, offsets)
+    return Words(np.searchsorted(offsets, starts, "right") - 1, _code(_sums(data, lower), starts, ends))
+
+
+def word_starts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each word, and codes of its first bytes, lower-cased: one line per length."""
+    data, offsets = text_bytes(texts)
+    starts, ends = _bounds(data, offsets)
+    sums = _sums(data, True)
+    return (np.searchsorted(offsets, starts, "right") - 1,
+            np.stack([_code(sums, starts, np.minimum(starts + n, ends)) for n in lengths]))
 
 
 def words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
