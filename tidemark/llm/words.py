@@ -80,6 +80,11 @@ def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
             np.flatnonzero(inside[:-1] & (~inside[1:] | edge)))
 
 
+def _rows(offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Row of each of the sorted places `starts`."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+
+
 def _sums(data: np.ndarray, lower: bool) -> np.ndarray:
     """Running sums from which `_code` takes the code of any run of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -94,7 +99,7 @@ def _code(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     starts, ends = _bounds(data, offsets)
-    return Words(np.searchsorted(offsets, starts, "right") - 1, _code(_sums(data, lower), starts, ends))
+    return Words(_rows(offsets, starts), _code(_sums(data, lower), starts, ends))
 
 
 def word_starts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +107,7 @@ def word_starts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray,
     data, offsets = text_bytes(texts)
     starts, ends = _bounds(data, offsets)
     sums = _sums(data, True)
-    return (np.searchsorted(offsets, starts, "right") - 1,
+    return (_rows(offsets, starts),
             np.stack([_code(sums, starts, np.minimum(starts + n, ends)) for n in lengths]))
 
 
