@@ -198,7 +198,7 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     Repeated rows are scored and learnt once each. With no training text, every token is unknown.
     """
     blocks = count_blocks(documents, block_bytes)
-    groups = max(1, blocks // 8)
+    groups = max(1, blocks // 2)
     docs = in_blocks(documents, blocks, learn=learn).groupBy("block")
     asked = docs.applyInArrow(lambda t: send_counts(t, order, groups), f"{DEALT}, keys binary, counts binary")
     by_group = asked.groupBy("group")
