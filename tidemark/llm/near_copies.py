@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import group_cuts
 from tidemark.llm.components import connected_components
-from tidemark.llm.pairs import groups_of, in_pools, pair_here
+from tidemark.llm.pairs import groups_of, in_pools, least_reached, pair_here
 from tidemark.llm.words import grams, mix, row_chunks, text_bytes, within_row, words
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
@@ -31,6 +31,8 @@ from tidemark.sources.tables import read_table
 SYMBOLS = 160
 CHUNKS, CHUNK = 8, 5
 SLACK = 4.5
+COLUMNS = 4096
+TEXTS_PER_POOL = 4096
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, SYMBOLS, np.uint64) * np.uint64(2) \
     + np.uint64(1)
@@ -87,14 +89,14 @@ def chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's keys: one per chunk and symbol left out of it."""
     for batch in batches:
         symbols = signatures(batch["signature"]).astype(np.uint64)
-        keys = []
+        keys, places = [], np.arange(CHUNKS * CHUNK, dtype=np.int32)
         for chunk in range(CHUNKS):
             for out in range(CHUNK):
                 at = [chunk * CHUNK + k for k in range(CHUNK) if k != out]
                 packed = sum(symbols[:, x] << np.uint64(16 * k) for k, x in enumerate(at))
                 keys.append(mix(mix(packed) + np.uint64(chunk * CHUNK + out)))
         yield pa.RecordBatch.from_pydict({
-            "key": np.concatenate(keys).view(np.int64),
+            "key": np.concatenate(keys).view(np.int64), "place": np.repeat(places, len(batch)),
             "doc_id": pa.concat_arrays([batch["doc_id"]] * len(keys))})
 
 
@@ -110,19 +112,62 @@ def alike(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(matches >= least_matches(similarity)))
 
 
-def alike_across(pool: pa.Table, similarity: float) -> pa.Table:
-    """Pairs of one key, but different components, whose signatures agree in enough symbols."""
-    found = [np.zeros((0, 2), np.int64)]
+def first_place(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first place in the list of keys at which each of `others` meets `one`; -1 if none."""
+    same = (others[:, :CHUNKS * CHUNK] == one[:CHUNKS * CHUNK]).reshape(-1, CHUNKS, CHUNK)
+    met = same.sum(2) >= CHUNK - 1
+    chunk = met.argmax(1)
+    left_out = same[np.arange(len(same)), chunk].argmin(1)
+    return np.where(met.any(1), chunk * CHUNK + left_out, -1)
+
+
+def open_rows(pool: pa.Table, similarity: float) -> pa.Table:
+    """Rows that may be linked to a row of their key in another component.
+
+    A pair counts under the first key that it shares, so most texts stay in one or two keys.
+    """
+    out = []
+    for group in groups_of(pool, "key"):
+        symbols, component = signatures(group["signature"]), group["component"].to_numpy()
+        place = group["place"][0].as_py()
+        pairs = pair_here(group) & (component[:, None] != component)
+        near = np.zeros(len(pairs), bool)
+        for k in np.flatnonzero(pairs.any(1)):
+            other = np.flatnonzero(pairs[k])
+            other = other[(symbols[other] == symbols[k]).sum(1) >= least_matches(similarity)]
+            near[k] = (first_place(symbols[k], symbols[other]) == place).any()
+        out.append(group.select(["doc_id", "key", "low", "high", "part", "component"]).filter(pa.array(near)))
+    return pa.concat_tables(out)
+
+
+def shared_shingles(texts: pa.ChunkedArray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of some texts' shingle sets, and the sizes of every two sets' intersection."""
+    row, code = shingle_sets(texts, shingle)
+    _, column, seen = np.unique(code, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(seen > 1)
+    number = np.full(len(seen), -1)
+    number[shared] = np.arange(len(shared))
+    column, n = number[column], len(texts)
+    both = np.zeros((n, n), np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        own = (column >= first) & (column < first + COLUMNS)
+        x = np.zeros((n, min(COLUMNS, len(shared) - first)), np.float32)
+        x[row[own], column[own] - first] = 1
+        both += x @ x.T
+    return np.bincount(row, minlength=n), both
+
+
+def link_across(pool: pa.Table, shingle: int, percent: int) -> pa.Table:
+    """For texts linked to another component under their key: the smallest doc_id reached there."""
+    out = [pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})]
     for group in groups_of(pool, "key"):
-        symbols, ids, component = (
-            signatures(group["signature"]), group["doc_id"].to_numpy(), group["component"].to_numpy())
-        open_ = pair_here(group) & (component[:, None] != component) & (ids[:, None] < ids)
-        for k, others in enumerate(open_):
-            other = np.flatnonzero(others)
-            near = other[(symbols[other] == symbols[k]).sum(1) >= least_matches(similarity)]
-            found.append(np.c_[np.full(len(near), ids[k]), ids[near]])
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        size, both = shared_shingles(group["text"], shingle)
+        near = pair_here(group) & (component[:, None] != component) \
+            & (100 * both >= percent * (size[:, None] + size - both))
+        least = least_reached(near, ids)
+        out.append(pa.table({"a": least[least < ids], "b": ids[least < ids]}))
+    return pa.concat_tables(out)
 
 
 def confirm(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -154,7 +199,7 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     # Equal sets are linked without comparison; the smallest doc_id stands for them.
     one = cut_lineage(signed.where("doc_id is not null and n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    keys = one.select("doc_id", "signature").mapInArrow(chunk_keys, "key bigint, doc_id bigint")
+    keys = one.select("doc_id", "signature").mapInArrow(chunk_keys, "key bigint, place int, doc_id bigint")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     met = cut_lineage(keys.join(shared.select("key", "a"), "key"))
 
@@ -164,13 +209,12 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         return both.mapInArrow(partial(confirm, shingle=shingle, percent=percent), "a bigint, b bigint")
 
     side = lambda x: one.select(F.col("doc_id").alias(x), F.col("signature").alias(f"signature_{x}"))
-    pairs = cut_lineage(
+    pairs = (
         met.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
         .join(side("a"), "a").join(side("b"), "b").select("a", "b", "signature_a", "signature_b")
         .mapInArrow(partial(alike, similarity=percent / 100), "a bigint, b bigint"))
     links = cut_lineage(confirmed(pairs))
-    more = confirmed(pairs_across(met, one, connected_components(links), percent / 100)
-                     .join(pairs, ["a", "b"], "left_anti"))
+    more = links_across(texts, met, one, connected_components(links), shingle, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "first_id")
     first = one.select("digest", "n_shingles", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")
     group = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
@@ -179,14 +223,19 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def pairs_across(met: DataFrame, one: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a key but no component so far and whose signatures are alike."""
+def links_across(texts: DataFrame, met: DataFrame, one: DataFrame, groups: DataFrame, shingle: int,
+                 percent: int) -> DataFrame:
+    """Links between texts that share a key but no component so far."""
     component = F.coalesce("component", "doc_id").alias("component")
-    by_key = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", component)
+    by_key = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "place", "doc_id", component)
     split = by_key.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rows = in_pools(by_key.join(split.select("key"), "key"), "key", "doc_id")
-    return rows.join(one.select("doc_id", "signature"), "doc_id").groupBy("pool") \
-        .applyInArrow(lambda t: alike_across(t, similarity), "a bigint, b bigint").distinct()
+    found = cut_lineage(rows.join(one.select("doc_id", "signature"), "doc_id").groupBy("pool").applyInArrow(
+        lambda t: open_rows(t, percent / 100),
+        "doc_id bigint, key bigint, low bigint, high bigint, part bigint, component bigint"))
+    pools = F.lit(found.count() // TEXTS_PER_POOL + 1)
+    return found.join(texts, "doc_id").withColumn("pool", F.pmod(F.xxhash64("key", "low", "high"), pools)) \
+        .groupBy("pool").applyInArrow(lambda t: link_across(t, shingle, percent), "a bigint, b bigint")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

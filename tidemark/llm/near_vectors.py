@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.pairs import groups_of, in_pools, pair_here
+from tidemark.llm.pairs import groups_of, in_pools, least_reached, pair_here
 from tidemark.llm.words import mix
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
@@ -66,12 +66,8 @@ def link(pool: pa.Table, cosine: float) -> pa.Table:
         keys = np.array(group["keys"].to_pylist())
         for table in range(group["table"][0].as_py()):
             near &= keys[:, None, table] != keys[None, :, table]
-        least, before = ids.copy(), None
-        while before is None or (least != before).any():
-            before = least
-            least = np.minimum(before, np.where(near, before, np.iinfo(np.int64).max).min(1))
         linked = near.any(1)
-        out.append(pa.table({"vec_id": ids[linked], "links": near[linked] @ copies, "least": least[linked]}))
+        out.append(pa.table({"vec_id": ids[linked], "links": near[linked] @ copies, "least": least_reached(near, ids)[linked]}))
     return pa.concat_tables(out)
 
 

@@ -52,3 +52,12 @@ def pair_here(group: pa.Table) -> np.ndarray:
     if group["low"][0].as_py() == group["high"][0].as_py():
         return ~np.eye(len(part), dtype=bool)
     return part[:, None] != part[None, :]
+
+
+def least_reached(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that each row reaches through a matrix of links, its own included."""
+    least, before = ids, None
+    while before is None or (least != before).any():
+        before = least
+        least = np.minimum(before, np.where(near, before, np.iinfo(np.int64).max).min(1))
+    return least
