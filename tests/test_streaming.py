@@ -22,8 +22,10 @@ def test_stream_equals_batch_across_restart(spark):
     # An incomplete row and an exact repeat, as vendors deliver them.
     a.append(("AAA.csv", dt.date(2021, 6, 1), None, None, None, None, None, None))
     a.append(a[5])
-    first = [r for r in a if r[1] < dt.date(2021, 3, 1)]
-    second = [r for r in a if r[1] >= dt.date(2021, 3, 1)]
+    # One symbol arrives only with the second run, its dates older than what the others have.
+    a += _vendor_rows("late.csv", 60, 3)
+    first = [r for r in a if r[1] < dt.date(2021, 3, 1) and r[0] != "late.csv"]
+    second = [r for r in a if r[1] >= dt.date(2021, 3, 1) or r[0] == "late.csv"]
     spark.createDataFrame(first, VENDOR_BARS_SCHEMA).write.parquet(os.path.join(src, "part1"))
     run_position_stream(spark, os.path.join(src, "*"), os.path.join(run, "out"), os.path.join(run, "ck"))
     spark.createDataFrame(second, VENDOR_BARS_SCHEMA).write.parquet(os.path.join(src, "part2"))
@@ -33,6 +35,4 @@ def test_stream_equals_batch_across_restart(spark):
     exp = sig.hold_position(ind.add_sma_cross_signal(bars), ["symbol"]).select("symbol", "date", "signal", "position")
     expected = {(r.symbol, r.date, r.signal, r.position) for r in exp.collect()}
     assert len(got) == len(set(got))
-    # The newest bar of each symbol waits for the watermark to pass it.
-    assert set(got) <= expected
-    assert len(expected) - len(got) <= 2
+    assert set(got) == expected

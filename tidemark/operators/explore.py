@@ -92,16 +92,19 @@ def _moment_partials(keys: list[str], cols: list[str]):
                 mean = x.mean(axis=0)
                 c = x - mean
                 m2 = c.T @ c
+                low, high = x.min(axis=0), x.max(axis=0)
                 key = key if isinstance(key, tuple) else (key,)
                 if key in acc:
-                    n0, mean0, m20 = acc[key]
+                    n0, mean0, m20, low0, high0 = acc[key]
+                    low, high = np.minimum(low, low0), np.maximum(high, high0)
                     tot = n0 + n
                     delta = mean - mean0
-                    acc[key] = (tot, mean0 + delta * n / tot, m20 + m2 + np.outer(delta, delta) * n0 * n / tot)
+                    acc[key] = (tot, mean0 + delta * n / tot, m20 + m2 + np.outer(delta, delta) * n0 * n / tot, low, high)
                 else:
-                    acc[key] = (n, mean, m2)
-        rows = [dict(zip(keys, k), n=v[0], mean=v[1].tolist(), m2=v[2].ravel().tolist()) for k, v in acc.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "n", "mean", "m2"])
+                    acc[key] = (n, mean, m2, low, high)
+        rows = [dict(zip(keys, k), n=v[0], mean=v[1].tolist(), m2=v[2].ravel().tolist(), low=v[3].tolist(), high=v[4].tolist())
+                for k, v in acc.items()]
+        yield pd.DataFrame(rows, columns=[*keys, "n", "mean", "m2", "low", "high"])
     return run
 
 
@@ -120,7 +123,9 @@ def _merge_to_corr(keys: list[str], cols: list[str]):
             m2 = m2 + mb2 + np.outer(delta, delta) * n * nb / tot
             mean = mean + delta * nb / tot
             n = tot
-        var = np.diag(m2)
+        # Rounding leaves a constant column a tiny variance, so its range decides.
+        constant = np.min(pdf["low"].tolist(), axis=0) == np.max(pdf["high"].tolist(), axis=0)
+        var = np.where(constant, 0.0, np.diag(m2))
         out = []
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
@@ -152,7 +157,8 @@ def correlation_matrix(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEA
     half = half.dropna("any", subset=cols)
     key_fields = ", ".join(f"`{k}` {half.schema[k].dataType.simpleString()}" for k in keys)
     partials = half.mapInPandas(_moment_partials(keys, cols),
-                                f"{key_fields}, n long, mean array<double>, m2 array<double>")
+                                f"{key_fields}, n long, mean array<double>, m2 array<double>, "
+                                "low array<double>, high array<double>")
     return partials.groupBy(*keys).applyInPandas(
         _merge_to_corr(keys, cols), f"{key_fields}, feature_a string, feature_b string, r double")
 

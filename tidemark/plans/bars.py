@@ -13,27 +13,9 @@ from tidemark.sources import vendor
 from tidemark.sources.tables import read_table
 
 
-_PLANS: dict = {}
-
-
-def reuse_plan(spark: SparkSession, key: tuple, build):
-    """Build a lazy DataFrame once per session and key.
-
-    DataFrames are immutable plans, so jobs that start from the same input
-    (bars, features, scores) share one plan object instead of paying the
-    plan construction again; nothing is cached or computed by this.
-    """
-    full = (id(spark), *key)
-    if full not in _PLANS:
-        _PLANS[full] = build()
-    return _PLANS[full]
-
-
 def load_bars(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     """Clean bars from the ``vendor_bars`` table (see :func:`vendor.ingest_bars`)."""
-    key = ("bars", data_dir, tuple(symbols) if symbols else None, start, end)
-    return reuse_plan(spark, key, lambda: vendor.ingest_bars(
-        read_table(spark, data_dir, "vendor_bars"), symbols, start, end))
+    return vendor.ingest_bars(read_table(spark, data_dir, "vendor_bars"), symbols, start, end)
 
 
 def ingest_vendor_bars(spark: SparkSession, data_dir: str, symbols=None, start=None,
@@ -83,11 +65,14 @@ FROM ({BARS_SQL}) GROUP BY symbol
 """
 
 DAILY_TICK_BARS_SQL = """
-WITH t AS (
-  SELECT symbol, tick_id, min(trade_ts) AS trade_ts, min(price) AS price, min(qty) AS qty,
-         date_trunc('day', min(trade_ts AT TIME ZONE 'UTC')) AS bucket_start
-  FROM trade_ticks WHERE price IS NOT NULL AND qty IS NOT NULL
-  GROUP BY symbol, tick_id, date_trunc('day', trade_ts AT TIME ZONE 'UTC'))
+WITH first_rows AS (
+  SELECT tick_id, min(struct_pack(recv_ts := recv_ts, symbol := symbol, trade_ts := trade_ts,
+                                  price := price, qty := qty)) AS r
+  FROM trade_ticks WHERE price IS NOT NULL AND qty IS NOT NULL GROUP BY tick_id),
+t AS (
+  SELECT r.symbol AS symbol, tick_id, r.trade_ts AS trade_ts, r.price AS price, r.qty AS qty,
+         date_trunc('day', r.trade_ts AT TIME ZONE 'UTC') AS bucket_start
+  FROM first_rows)
 SELECT symbol, bucket_start, arg_min(price, (trade_ts, tick_id)) AS open, max(price) AS high,
        min(price) AS low, arg_max(price, (trade_ts, tick_id)) AS close,
        CAST(sum(qty) AS BIGINT) AS volume, count(*) AS trades

@@ -38,6 +38,60 @@ def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_comparison_of(res.latest_runs(_cells(spark, data_dir)))
 
 
+# Column of each strategy in side-by-side tables.
+STRATEGY_COLUMNS = {
+    "buy & hold": "buy_hold", "SMA+SimplePosition": "sma_simple", "Model+SimplePos": "model_simple",
+    "Model+AtrPos": "model_atr", "Model+AtrPos+AdjustSize": "model_atr_adjust", "Model+AtrPos+SLTP": "model_atr_sltp"}
+
+SETTINGS = ["init_cash", "commission", "risk_ratio", "n_atr", "signal_strength_scale", "down_threshold",
+            "up_threshold", "allow_scale_in", "stop_loss", "take_profit", "adjust_size_by_proba", "short_win",
+            "long_win"]
+
+
+def side_by_side(rows: DataFrame, key: str) -> DataFrame:
+    """One row per symbol, role and ``key``, one column of values per strategy."""
+    wide = rows.filter(F.col("strategy").isin(*STRATEGY_COLUMNS)).groupBy("symbol", "role", key).pivot(
+        "strategy", list(STRATEGY_COLUMNS)).agg(F.first("value"))
+    return wide.select("symbol", "role", key, *(F.col(f"`{s}`").alias(c) for s, c in STRATEGY_COLUMNS.items()))
+
+
+def align_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current result files of each symbol and role: one metric per row, one column per strategy."""
+    cells = res.with_parsed_names(res.latest_runs(_cells(spark, data_dir)))
+    return side_by_side(cells.filter(~F.col("name").startswith("_")).withColumnRenamed("name", "metric"), "metric")
+
+
+def _plain(name: str, kind: str):
+    """A setting as text: true or false, or a plain decimal without trailing zeros."""
+    if kind == "boolean":
+        return F.col(name).cast("string")
+    return F.regexp_replace(F.col(name).cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+
+
+def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run time, configuration and metrics of each symbol and role, one column per strategy."""
+    cells = res.with_parsed_names(res.latest_runs(_cells(spark, data_dir)))
+    files = cells.select("symbol", "role", "strategy", "run_ts").distinct()
+    runs = files.select("symbol", "role", "strategy", F.lit("00_run_ts").alias("key"),
+                        F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss").alias("value"))
+    grid = read_table(spark, data_dir, "strategy_grid")
+    kinds = dict(grid.dtypes)
+    grid = grid.groupBy("strategy", "role").agg(F.max_by(F.struct(*SETTINGS), "config_id").alias("s")).select(
+        "strategy", "role", "s.*")
+    settings = grid.select("strategy", "role", F.explode(F.array(*(F.struct(
+        F.lit(f"01_{n}").alias("key"), _plain(n, kinds[n]).alias("value")) for n in SETTINGS))).alias("s"))
+    settings = files.join(settings, ["strategy", "role"]).select("symbol", "role", "strategy", "s.key", "s.value")
+    number = F.create_map(*(F.lit(x) for k, n in enumerate(res.METRIC_NAMES) for x in (n, f"{11 + k}_{n}")))
+    metrics = cells.filter(F.col("name").isin(res.METRIC_NAMES)).select(
+        "symbol", "role", "strategy", F.element_at(number, F.col("name")).alias("key"), "value")
+    return side_by_side(runs.union(settings).union(metrics).filter("value is not null"), "key")
+
+
+def write_by_role(table: DataFrame, path: str) -> None:
+    """Store a side-by-side table as Parquet, one folder per role."""
+    table.write.mode("overwrite").partitionBy("role").parquet(path)
+
+
 def export_results_json_of(latest: DataFrame) -> DataFrame:
     order = F.create_map(*[x for k, n in enumerate(res.METRIC_NAMES) for x in (F.lit(n), F.lit(k))])
     df = res.with_parsed_names(latest).filter(~F.col("name").startswith("_"))
@@ -65,9 +119,15 @@ def _num_text(c):
     return F.col(c).cast("string")
 
 
+# Columns of the summary; models outside this list follow by name.
+MODEL_ORDER = ["baseline", "no_regularization", "longer_window", "smaller_layer_32", "larger_layer_128",
+               "double_layers_32", "improved_rnn", "impv_rnn_longer_win"]
+
+
 def model_summary_of(grid: list[dict], evaluation: DataFrame, spark: SparkSession) -> DataFrame:
     """Flattened configuration rows and ``metric#role`` rows, one text column per model."""
-    names = [g["model"] for g in grid]
+    known = [g["model"] for g in grid]
+    names = [m for m in MODEL_ORDER if m in known] + sorted(set(known) - set(MODEL_ORDER))
     rows = []
     for g in grid:
         groups = ", ".join(f"{x['group']} has {len(x['features'])} {x['mode']} feats"

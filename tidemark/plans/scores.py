@@ -12,7 +12,7 @@ from tidemark.operators import evaluate as ev
 from tidemark.operators import indicators as ind
 from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
-from tidemark.plans.bars import BARS_SQL, load_bars, reuse_plan
+from tidemark.plans.bars import BARS_SQL, load_bars
 from tidemark.plans.features import FORWARD_LABEL_SQL, load_features
 from tidemark.session import cut_lineage
 from tidemark.sources.scores import SCORE_KEYS, clean_scores
@@ -22,8 +22,7 @@ KEYS = SCORE_KEYS
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reuse_plan(spark, ("scores", data_dir),
-                      lambda: clean_scores(read_table(spark, data_dir, "model_scores")))
+    return clean_scores(read_table(spark, data_dir, "model_scores"))
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +42,11 @@ def scored_bars_of(scores: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def load_scored_returns(spark, data_dir):
-    return reuse_plan(spark, ("scored_returns", data_dir), lambda: scored_returns_of(
-        load_scores(spark, data_dir), load_features(spark, data_dir)))
+    return scored_returns_of(load_scores(spark, data_dir), load_features(spark, data_dir))
 
 
 def load_scored_bars(spark, data_dir):
-    return reuse_plan(spark, ("scored_bars", data_dir), lambda: scored_bars_of(
-        load_scores(spark, data_dir), load_bars(spark, data_dir)))
+    return scored_bars_of(load_scores(spark, data_dir), load_bars(spark, data_dir))
 
 
 def scored_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 # Names of the 27 performance metrics in report order.
 METRIC_NAMES = [
     "Start", "End", "Duration", "Exposure Time [%]", "Equity Final [$]", "Equity Peak [$]",
@@ -59,9 +62,20 @@ def latest_runs(cells: DataFrame, overwrite: bool = False) -> DataFrame:
 
 def replace_experiments(spark: SparkSession, new_cells: DataFrame, path: str) -> None:
     """Store result cells partitioned by file; a new run replaces the whole file's
-    partition (dynamic partition overwrite), never single cells."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    latest_runs(new_cells).write.mode("overwrite").partitionBy("file_name").parquet(path)
+    partition (dynamic partition overwrite), never single cells. A run older than
+    the stored one of its file changes nothing."""
+    latest = latest_runs(new_cells)
+    try:
+        known = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        stored = known.groupBy("file_name").agg(F.max("run_ts").alias("_stored"))
+        # Materialised, as the write replaces partitions of the table that it was compared with.
+        latest = cut_lineage(latest.join(stored, "file_name", "left").where(
+            F.col("_stored").isNull() | (F.col("run_ts") >= F.col("_stored"))).drop("_stored"))
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
 
 
 def metric_number(value: Column) -> tuple[Column, Column]:

@@ -14,7 +14,8 @@ _UNITS = {"1 day": 86_400_000_000, "day": 86_400_000_000, "1 hour": 3_600_000_00
 def ticks_to_bars(ticks: DataFrame, interval: str = "1 day") -> DataFrame:
     """OHLCV bars per ``(symbol, bucket_start)`` from trade prints.
 
-    * Rows sharing a ``tick_id`` are one trade (resends); they are merged first.
+    * Rows sharing a ``tick_id`` are one trade (resends): the row received first counts,
+      whole (then the smallest symbol, trade time, price and quantity).
     * Ticks without a price or quantity are left out; every venue and sale
       condition counts.
     * Buckets are UTC calendar days (or clock hours) of ``trade_ts``, so late
@@ -22,7 +23,7 @@ def ticks_to_bars(ticks: DataFrame, interval: str = "1 day") -> DataFrame:
     * ``open``/``close`` are the prices of the smallest/largest
       ``(trade_ts, tick_id)``; ``trades`` counts distinct tick ids.
 
-    Plan: the resend merge aggregates on ``(symbol, bucket, tick_id)`` (an
+    Plan: the resend merge aggregates on ``tick_id`` (an
     almost unique key, so no skew), and the bar aggregation is partial
     (map-side) on ``(symbol, bucket)``, so a symbol holding a large share of
     all ticks only adds rows to the map side, never one giant reducer.
@@ -31,12 +32,9 @@ def ticks_to_bars(ticks: DataFrame, interval: str = "1 day") -> DataFrame:
     if unit is None:
         raise ValueError(f"unsupported interval {interval!r}")
     t = (ticks.filter(F.col("price").isNotNull() & F.col("qty").isNotNull())
-         .select("symbol", "tick_id", "trade_ts", "price", "qty",
-                 F.timestamp_micros(F.floor(F.unix_micros("trade_ts") / F.lit(unit)) * F.lit(unit))
-                 .alias("bucket_start")))
-    trades = (t.groupBy("symbol", "bucket_start", "tick_id")
-              .agg(F.min("trade_ts").alias("trade_ts"), F.min("price").alias("price"),
-                   F.min("qty").alias("qty")))
+         .groupBy("tick_id").agg(F.min(F.struct("recv_ts", "symbol", "trade_ts", "price", "qty")).alias("r")))
+    trades = t.select("tick_id", "r.*").withColumn("bucket_start", F.timestamp_micros(
+        F.floor(F.unix_micros("trade_ts") / F.lit(unit)) * F.lit(unit)))
     order = F.struct("trade_ts", "tick_id")
     return (trades.groupBy("symbol", "bucket_start").agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"),

@@ -3,10 +3,11 @@
 Vendor bar files are read as a file stream and cleaned like the batch
 ingest.  Per symbol, a state keeps the last ``long_win`` closes, the
 previous moving averages, the held position and the last processed date.
-Bars are buffered in the state until the event-time watermark passes them,
-then processed in date order, so late files within the watermark delay
-still land in order; bars older than the symbol's last processed date are
-dropped.  State and progress live in the checkpoint folder, so a restarted
+Every symbol has a watermark of its own: its newest date seen, less the delay.
+Bars are buffered in the state until it reaches them, then processed in date
+order, so late files within the delay still land in order, and a symbol that
+arrives after others loses nothing; bars older than the symbol's last
+processed date are dropped.  State and progress live in the checkpoint folder, so a restarted
 query resumes with no row lost or repeated.
 """
 
@@ -38,6 +39,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("buf_file", T.ArrayType(T.StringType())),
     T.StructField("buf_close", T.ArrayType(T.DoubleType())),
     T.StructField("last_ms", T.LongType()),
+    T.StructField("newest_ms", T.LongType()),
     T.StructField("closes", T.ArrayType(T.DoubleType())),
     T.StructField("prev_short", T.DoubleType()),
     T.StructField("prev_long", T.DoubleType()),
@@ -60,7 +62,6 @@ def clean_bar_stream(raw: DataFrame) -> DataFrame:
           & F.col("adj_close").isNotNull() & F.col("volume").isNotNull())
     return raw.filter(ok).select(
         symbol_from_file(F.col("src_file")).alias("symbol"), "src_file",
-        F.timestamp_seconds(F.unix_date("bar_date").cast("long") * 86400).alias("ts"),
         F.unix_date("bar_date").cast("long").alias("day"), F.col("adj_close").alias("close"))
 
 
@@ -71,29 +72,29 @@ def _mean(xs) -> float:
     return total / len(xs)
 
 
-def crossover_state_fn(short_win: int, long_win: int):
+def crossover_state_fn(short_win: int, long_win: int, delay_days: int = 0):
     """State function: buffer, then process bars up to the watermark in date order."""
 
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         symbol = key[0]
         if state.exists:
-            (buf_ms, buf_file, buf_close, last_ms, closes, prev_s, prev_l, position) = state.get
+            (buf_ms, buf_file, buf_close, last_ms, newest, closes, prev_s, prev_l, position) = state.get
             buf_ms, buf_file, buf_close = list(buf_ms), list(buf_file), list(buf_close)
             closes = list(closes)
         else:
-            buf_ms, buf_file, buf_close, last_ms, closes = [], [], [], None, []
+            buf_ms, buf_file, buf_close, last_ms, newest, closes = [], [], [], None, None, []
             prev_s = prev_l = None
             position = 0
-        if not state.hasTimedOut:
-            for pdf in frames:
-                ms = (pdf["day"].astype("int64") * _DAY_MS).tolist()
-                for m, f, c in zip(ms, pdf["src_file"].tolist(), pdf["close"].tolist()):
-                    if last_ms is not None and m <= last_ms:
-                        continue
-                    buf_ms.append(int(m))
-                    buf_file.append(f)
-                    buf_close.append(float(c))
-        watermark = state.getCurrentWatermarkMs()
+        for pdf in frames:
+            ms = (pdf["day"].astype("int64") * _DAY_MS).tolist()
+            for m, f, c in zip(ms, pdf["src_file"].tolist(), pdf["close"].tolist()):
+                if last_ms is not None and m <= last_ms:
+                    continue
+                newest = m if newest is None else max(newest, m)
+                buf_ms.append(int(m))
+                buf_file.append(f)
+                buf_close.append(float(c))
+        watermark = -1 << 62 if newest is None else newest - delay_days * _DAY_MS
         best: dict[int, tuple[str, float]] = {}
         keep = []
         for m, f, c in zip(buf_ms, buf_file, buf_close):
@@ -122,9 +123,7 @@ def crossover_state_fn(short_win: int, long_win: int):
         buf_ms = [k[0] for k in keep]
         buf_file = [k[1] for k in keep]
         buf_close = [k[2] for k in keep]
-        state.update((buf_ms, buf_file, buf_close, last_ms, closes, prev_s, prev_l, position))
-        if buf_ms:
-            state.setTimeoutTimestamp(min(buf_ms))
+        state.update((buf_ms, buf_file, buf_close, last_ms, newest, closes, prev_s, prev_l, position))
         if out:
             yield pd.DataFrame(out, columns=["symbol", "date", "signal", "position"])
 
@@ -132,15 +131,15 @@ def crossover_state_fn(short_win: int, long_win: int):
 
 
 def position_stream(bars: DataFrame, short_win: int = 10, long_win: int = 20,
-                    delay: str = "0 seconds") -> DataFrame:
+                    delay_days: int = 0) -> DataFrame:
     """Streaming ``(symbol, date, signal, position)`` rows from a cleaned bar stream."""
-    return (bars.withWatermark("ts", delay).groupBy("symbol").applyInPandasWithState(
-        crossover_state_fn(short_win, long_win), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout))
+    return bars.groupBy("symbol").applyInPandasWithState(
+        crossover_state_fn(short_win, long_win, delay_days), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def run_position_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        short_win: int = 10, long_win: int = 20, delay: str = "0 seconds",
+                        short_win: int = 10, long_win: int = 20, delay_days: int = 0,
                         max_files_per_trigger: int | None = None) -> None:
     """Process every bar file available now into the Parquet sink and stop.
 
@@ -150,7 +149,7 @@ def run_position_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(stream_path(source))
-    q = (position_stream(clean_bar_stream(raw), short_win, long_win, delay).writeStream
+    q = (position_stream(clean_bar_stream(raw), short_win, long_win, delay_days).writeStream
          .format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start(sink))
     q.awaitTermination()
