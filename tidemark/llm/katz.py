@@ -77,11 +77,10 @@ class Model:
 
     def __init__(self, tokens: Tokens, counted: pa.Table, order: int, groups: int, min_count: int) -> None:
         level = pc.divide(counted["group"], groups)
-        self.count, self.first, self.seen, self.discounts = [], [], [], []
+        self.count, self.seen, self.discounts = [], [], []
         for n in range(order):
             part = counted.filter(pc.equal(level, n))
             self.count.append(in_group_order(part, "total", np.int64))
-            self.first.append(in_group_order(part, "first", bool))
             self.seen.append(self.count[n] >= (min_count if n else 1))
             stats = part["stats"][0].as_py() if part.num_rows else {"total": 0, "types": 0, "seen": [0] * 6}
             self.discounts.append(Discounts(**stats))
@@ -101,7 +100,7 @@ def send_counts(table: pa.Table, order: int, groups: int) -> pa.Table:
     for n in range(order):
         start = t.start[n]
         counts = np.bincount(t.own[n][start], learn[t.row[start]], len(t.keys[n]))
-        parts.append(deal(block, t.group[n], keys=t.keys[n], counts=counts.astype(np.int64)))
+        parts.append(deal(block, t.group[n], keys=t.keys[n], counts=counts.astype(np.int32)))
     return pa.concat_tables(parts)
 
 
@@ -109,7 +108,7 @@ def add_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """Counts of a partition's n-grams over all blocks, and where each was first listed."""
     keys, cuts = joined(table, "keys", np.uint64)
     _, first, own = np.unique(keys, return_index=True, return_inverse=True)
-    counts, _ = joined(table, "counts", np.int64)
+    counts, _ = joined(table, "counts", np.int32)
     return np.bincount(own, counts, len(first)).astype(np.int64), first, own, cuts
 
 
@@ -133,9 +132,11 @@ def send_shares(table: pa.Table, counted: pa.Table, order: int, groups: int, min
     """Per history: the probability of words seen after it, with it and with the shorter history."""
     t = Tokens(table, order, groups)
     m = Model(t, counted, order, groups, min_count)
+    level = pc.divide(counted["group"], groups)
     block, parts = table["block"][0].as_py(), []
     for n in range(1, order):
-        use = np.flatnonzero(m.first[n] & m.seen[n])
+        first = in_group_order(counted.filter(pc.equal(level, n)), "first", bool)
+        use = np.flatnonzero(first & m.seen[n])
         at = t.sample[n][use]
         history, shorter = t.own[n - 1][at], t.own[n - 1][at + 1]
         size = len(t.keys[n - 1])
@@ -148,8 +149,12 @@ def send_shares(table: pa.Table, counted: pa.Table, order: int, groups: int, min
                                                       seen=np.zeros(0), lower=np.zeros(0))
 
 
-def backoff_weights(asked: pa.Table, shares: pa.Table) -> pa.Table:
-    """Answers each block's histories with the weight of their unseen words; 1 if none was seen."""
+def backoff_weights(asked: pa.Table, shares: pa.Table, histories: int) -> pa.Table:
+    """Answers each block's histories with the weight of their unseen words; 1 if none was seen.
+
+    Groups from `histories` on hold the longest n-grams, which are no history and get no answer.
+    """
+    asked = asked.filter(pc.less(asked["group"], histories))
     keys, cuts = joined(asked, "keys", np.uint64)
     shares = shares.sort_by("block")
     own_keys, _ = joined(shares, "keys", np.uint64)
@@ -213,8 +218,10 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     shares = docs.cogroup(counted.groupBy("block")).applyInArrow(
         lambda t, c: send_shares(t, c, order, groups, min_count),
         f"{DEALT}, keys binary, seen binary, lower binary")
-    weights = by_group.cogroup(shares.groupBy("group")).applyInArrow(backoff_weights, f"{DEALT}, weight binary")
-    found = counted.unionByName(weights, allowMissingColumns=True)
+    weights = by_group.cogroup(shares.groupBy("group")).applyInArrow(
+        lambda a, s: backoff_weights(a, s, (order - 1) * groups), f"{DEALT}, weight binary")
+    # Scoring needs the counts, not which block listed an n-gram first.
+    found = counted.drop("first").unionByName(weights, allowMissingColumns=True)
     return docs.cogroup(found.groupBy("block")).applyInArrow(
         lambda t, f: score_block(t, f, order, groups, min_count),
         "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
