@@ -51,6 +51,21 @@ def test_copies_and_edits_are_found_and_clean_texts_left(spark):
     assert find_leaks(frame(spark, texts), spark.createDataFrame([], ITEMS)).count() == 0
 
 
+def test_copies_with_changes_spread_over_the_item_are_found(spark):
+    rnd = random.Random(5)
+    known = [f"w{i}" for i in range(5000)]
+    items = [(i, " ".join(rnd.choices(known, k=30))) for i in range(30)]
+    texts, score = [], {}
+    for i, item in items:
+        changes, copy = 5 + i % 3, item.split()
+        for k in range(1, changes + 1):
+            copy[30 * k // (changes + 1)] = "changed"
+        texts.append(" ".join(rnd.choices(known, k=50) + copy + rnd.choices(known, k=50)))
+        score[i, i] = (2 * (30 - changes) - changes) / 60
+    got = find_leaks(frame(spark, texts), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 9) for r in got} == {k: round(x, 9) for k, x in score.items()}
+
+
 def test_every_exact_copy_in_the_documents_is_found(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     items = {r.item_id: f" {' '.join(words(r.text, True))} " for r in read_table(spark, data, "benchmark").collect()}

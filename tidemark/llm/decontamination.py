@@ -1,9 +1,9 @@
 """Passages of a benchmark inside training texts, exact, edited or partly reworded.
 
-Three-word seeds of the test items find where a text may hold an item. Each item uses the half of
-its seeds that the corpus holds least often, so common phrases start no comparison and a widely
-leaked item keeps its seeds all the same. Smith-Waterman alignment of the words around the seeds
-then gives the score: 1 for a full copy, less for every changed, missing or added word.
+Every three words in a row of a test item are a seed, and any seed in a text shows where it may hold
+the item, so an edited copy is found by whichever of its seeds the edits left. Places with too few of
+the item's words to reach the least score are passed over. Smith-Waterman alignment of the words
+around the others gives the score: 1 for a full copy, less for every changed, missing or added word.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import group_cuts
-from tidemark.llm.words import grams, row_chunks, text_bytes, within_row, words
+from tidemark.llm.words import grams, mix, row_chunks, text_bytes, within_row, words
 from tidemark.sources.tables import read_table
 
 SEED = 3
@@ -29,16 +28,22 @@ CELLS = 1 << 22
 
 
 class Items(NamedTuple):
-    """Words of some test items and their seeds, sorted by code."""
+    """Words of some test items, which item has which word, and their seeds, sorted by code."""
 
     item_id: np.ndarray
     code: np.ndarray
     first: np.ndarray
+    held: np.ndarray
     seed: np.ndarray
     seed_item: np.ndarray
     seed_place: np.ndarray
 
 
+def item_words(item: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Codes of words as words of one item each."""
+    return mix(code + mix(item.astype(np.uint64) + np.uint64(1)))
+
+
 def read_items(table: pa.Table) -> Items:
     row, code = words(table["text"], lower=True)
     first = np.searchsorted(row, np.arange(table.num_rows + 1))
@@ -46,17 +51,7 @@ def read_items(table: pa.Table) -> Items:
     seed = grams(code, SEED)[at]
     order = np.argsort(seed, kind="stable")
     at = at[order]
-    return Items(table["item_id"].to_numpy(), code, first, seed[order], row[at], at - first[row[at]])
-
-
-def rarest_half(items: Items, counts: dict[int, int]) -> Items:
-    """Keep the seeds of each item that the corpus holds least often."""
-    n = np.array([counts.get(int(x), 0) for x in items.seed.view(np.int64)])
-    order = np.lexsort((items.seed_place, n, items.seed_item))
-    _, cuts = group_cuts(items.seed_item[order])
-    size = np.diff(cuts)
-    kept = np.sort(order[np.arange(len(order)) - np.repeat(cuts[:-1], size) < np.repeat((size + 1) // 2, size)])
-    return items._replace(seed=items.seed[kept], seed_item=items.seed_item[kept], seed_place=items.seed_place[kept])
+    return Items(table["item_id"].to_numpy(), code, first, np.unique(item_words(row, code)), seed[order], row[at], at - first[row[at]])
 
 
 def seed_hits(code: np.ndarray, row: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +120,14 @@ def leaks(docs: pa.RecordBatch, items: Items, least: float) -> pa.RecordBatch:
         part, by_size = np.split(by_size[::-1], [max(1, CELLS // max(1, width * 8))])
         by_size = by_size[::-1]
         width = int((high - low)[part].max())
-        at, of = low[part, None] + np.arange(width), items.first[item[part], None] + np.arange(length)
+        at = low[part, None] + np.arange(width)
         text = np.where(at < high[part, None], code[np.minimum(at, len(code) - 1)], np.uint64(0))
+        # Without a gap or a mismatch, the score is the share of the item's words that are matched.
+        pairs = item_words(item[part, None], text)
+        shared = items.held[np.minimum(np.searchsorted(items.held, pairs), len(items.held) - 1)] == pairs
+        enough = shared.sum(1) / size[item[part]] >= least
+        part, text = part[enough], text[enough]
+        of = items.first[item[part], None] + np.arange(length)
         own = np.where(of < items.first[item[part] + 1, None], items.code[np.minimum(of, len(items.code) - 1)], np.uint64(1))
         score, a, b = align(text, own)
         share = score / (MATCH * size[item[part]])
@@ -149,8 +150,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_
 
     One row per text and item whose best alignment reaches `least` of a full copy's score; the end
     is exclusive. Words are compared with A-Z lower-cased. `benchmark` (item_id, text) is taken in
-    slices of about `benchmark_bytes`, each against all texts. Items of fewer than three words, and
-    null or empty texts on either side, match nothing. Repeated rows are compared one by one; rows
+    slices of about `benchmark_bytes`, each against all texts. Items of fewer than three words, null
+    or empty texts on either side, and copies without three unchanged words in a row match nothing. Repeated rows are compared one by one; rows
     without item_id are left out.
     """
     tests = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
@@ -166,22 +167,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_
 def _leaks_of(texts: DataFrame, tests: DataFrame, least: float) -> DataFrame:
     items = read_items(tests.orderBy("item_id", "text").toArrow())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct, total = np.unique(items.seed), None
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            row, code = words(batch["text"], lower=True)
-            total += np.bincount(seed_hits(code, row, distinct)[1], minlength=len(distinct))
-        yield pa.RecordBatch.from_pydict({"seed": distinct.view(np.int64), "n": total})
-
-    # One row per seed of this slice of the benchmark.
-    counts = texts.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    rare = rarest_half(items, {r["seed"]: r["n"] for r in counts})
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in row_chunks(text_bytes(batch["text"])[1]):
-                yield leaks(batch.slice(first, last - first), rare, least)
+                yield leaks(batch.slice(first, last - first), items, least)
 
     return texts.mapInArrow(compare, "doc_id bigint, item_id bigint, start_word bigint, end_word bigint, score double")
 
