@@ -41,6 +41,22 @@ def test_expected_tokens_meet_the_targets(spark, data_root):
         assert np.allclose(shares, have / have.sum(), atol=0.03)
 
 
+def test_a_rare_source_does_not_shrink_the_mix(spark):
+    rows = [(i, "word " * 50, "en" if i % 3 else "de", "web" if i % 4 else "book") for i in range(2000)]
+    rows.append((2000, "word " * 10, "is", "letter"))
+    got = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"), keep=0.4).toPandas()
+    expected = got.n_tokens * got.chance
+    assert expected.sum() == pytest.approx(0.4 * got.n_tokens.sum(), rel=1e-4)
+    rare = got[got.doc_id == 2000].iloc[0]
+    assert rare.chance == pytest.approx(1, abs=0.1) and rare.sampled
+    assert [x["margin"] for x in rare.unmet] == ["source", "lang"] and all(x["reached"] < x["wanted"] for x in rare.unmet)
+    rest = got[got.doc_id < 2000]
+    assert not any(len(x) for x in rest.unmet)
+    for name in ("source", "lang"):
+        have, drawn = rest.n_tokens.groupby(rest[name]).sum() ** 0.7, expected[rest.index].groupby(rest[name]).sum()
+        assert np.allclose(have / have.sum(), drawn / drawn.sum(), atol=1e-4)
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ODD).selectExpr("doc_id", "text", "if(doc_id % 2 = 0, null, lang) lang", "null source", "'x' chance")
     got = {r.doc_id: r for r in mix_sources(docs).collect()}
