@@ -47,17 +47,25 @@ def by_hand(texts, learn, order, min_count):
     return out
 
 
-@pytest.mark.parametrize("order,block_bytes", [(2, 8 << 20), (2, 1500), (3, 1500), (1, 8 << 20)])
-def test_scores_match_plain_dictionaries(spark, order, block_bytes):
+@pytest.mark.parametrize("order,block_bytes,min_count", [
+    (2, 8 << 20, 2), (2, 1500, 2), (3, 1500, 2), (1, 8 << 20, 2), (2, 1500, 1), (3, 1500, 1)])
+def test_scores_match_plain_dictionaries(spark, order, block_bytes, min_count):
     texts = [t.replace("a", "A") if i % 9 == 0 else t for i, t in enumerate(invented(120, vocabulary=60))] + ODD
     learn = 110
     got = sorted(tuple(r) for r in score_texts(
-        frame(spark, texts), F.col("doc_id") < learn, order, block_bytes=block_bytes).collect())
-    want = by_hand(texts, learn, order, 2)
+        frame(spark, texts), F.col("doc_id") < learn, order, min_count, block_bytes).collect())
+    want = by_hand(texts, learn, order, min_count)
     for a, b in zip(got, want, strict=True):
         assert a[:5] == b[:5]
         assert a[5:] == pytest.approx(b[5:], rel=1e-9)
 
 
+def test_word_runs_seen_once_count_and_histories_have_two_words(spark):
+    texts = invented(120, vocabulary=60)
+    got = sorted(tuple(r) for r in score_texts(frame(spark, texts), F.col("doc_id") < 110).collect())
+    want = by_hand(texts, 110, order=3, min_count=1)
+    assert [r[6] for r in got] == pytest.approx([r[6] for r in want], rel=1e-9)
+
+
 def test_empty_table(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0

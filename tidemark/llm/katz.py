@@ -23,8 +23,8 @@ from tidemark.llm.blocks import (BLOCK_BYTES, answer, count_blocks, deal, hash_g
 from tidemark.llm.words import grams, within_row, words
 from tidemark.sources.tables import read_table
 
-ORDER = 2
-MIN_COUNT = 2
+ORDER = 3
+MIN_COUNT = 1
 DISCOUNTED = 5
 END = np.uint64(0x5DEECE66D1234567)
 
