@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+
 from tests.bars import EIGHT_SCORES
 from tidemark.operators import evaluate as ev
 from tidemark.operators import signals as sig
@@ -63,3 +65,16 @@ def test_best_iteration_rules(spark):
     got = {r["metric"]: (r["best_value"], r["best_epoch"]) for r in best.collect()}
     assert got == {"loss": (0.4, 2), "val_auc": (0.7, 2)}
     assert [r["metric"] for r in rejected.collect()] == ["lr"]
+
+
+def test_positions_match_sorted_scores(spark):
+    """Groups of odd and even size, with ties, outliers, and middle scores far apart."""
+    rng = np.random.default_rng(4)
+    groups = {"odd": rng.random(1001), "even": rng.random(500).round(2), "tied": np.full(90, 0.25), "apart": np.r_[np.zeros(5), np.ones(5)],
+              "one": np.array([0.7]), "outside": np.r_[rng.normal(0.5, 2, 40)]}
+    rows = [(g, float(v)) for g, values in groups.items() for v in rng.permutation(values)]
+    df = spark.createDataFrame(rows, "model string, pred_up_proba double").repartition(7)
+    deciles = {(r["model"], r["k"]): r["value"] for r in ev.score_deciles(df, ["model"]).collect()}
+    medians = {r["model"]: r["median"] for r in ev.score_median(df, ["model"]).collect()}
+    assert deciles == {(g, k): np.sort(v)[int(k / 10 * len(v))] for g, v in groups.items() for k in range(1, 10)}
+    assert all(abs(medians[g] - np.median(v)) < 1e-12 for g, v in groups.items())

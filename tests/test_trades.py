@@ -1,8 +1,8 @@
-import datetime as dt
-
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tests.bars import EIGHT_BARS, EIGHT_SCORES, day
+from tests.bars import EIGHT_BARS, EIGHT_SCORES, day, walk_frame
 from tidemark.operators import metrics as met
 from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
@@ -60,13 +60,35 @@ def test_lot_ledger_reconciles_with_equity(spark):
     assert len(rebuy) == 7 and rebuy[-1]["exit_reason"] == "end"
 
 
-def test_stop_exits_move_exit_to_first_touch(spark):
-    df = scored(spark).withColumn("size", F.lit(10).cast("long")).withColumn("atr", F.lit(0.1))
-    runs = tr.with_lot_runs(df, KEYS)
-    lots = tr.atr_lots(runs, KEYS, True, 0.0)
-    levels = tr.stop_levels(lots, runs, KEYS, 3.0)
-    out = tr.stop_exits(lots, levels, KEYS).collect()
-    for r in out:
-        assert r["exit_reason"] in ("stop_loss", "take_profit", "reverse", "end")
-        assert r["exit_date"] >= dt.date(2024, 1, 2)
-    assert any(r["exit_reason"] == "stop_loss" for r in out)
+def first_touch(lot, bars, n_atr, stop_loss, take_profit):
+    """Date, price and reason of a lot's exit, bar by bar."""
+    smallest = None
+    for k, bar in enumerate(b for b in bars if lot["entry_date"] <= b["date"] <= lot["exit_date"]):
+        if k and smallest is not None:
+            for on, way, why in ((stop_loss, -lot["side"], "stop_loss"), (take_profit, lot["side"], "take_profit")):
+                level = lot["entry_price"] + way * n_atr * smallest
+                if on and (bar["high"] >= level if way > 0 else bar["low"] <= level):
+                    return bar["date"], (max if way > 0 else min)(bar["open"], level), why
+        if bar["size"] and bar["atr"] is not None:
+            smallest = min(bar["atr"], smallest or bar["atr"])
+    return lot["exit_date"], lot["exit_price"], lot["exit_reason"]
+
+
+@pytest.mark.parametrize("n_atr,stop_loss,take_profit", [(3.0, True, True), (6.0, True, False), (6.0, False, True), (40.0, True, True)])
+def test_stop_exits_match_a_walk_over_all_bars(spark, n_atr, stop_loss, take_profit):
+    rng = np.random.default_rng(int(n_atr))
+    bars = walk_frame(spark, 400, seed=5).unionByName(walk_frame(spark, 90, "V", seed=6)).toPandas()
+    bars["model"], bars["role"] = "m", "val"
+    bars["signal"] = rng.choice([0, 0, 0, 1, -1], len(bars), p=[0.3, 0.3, 0.3, 0.07, 0.03]).astype("int32")
+    bars["size"], bars["atr"] = rng.choice([0, 5, 9], len(bars)), rng.uniform(0.5, 1.5, len(bars))
+    runs = tr.with_lot_runs(spark.createDataFrame(bars), KEYS)
+    lots = tr.atr_lots(runs, KEYS, True, 0.001)
+    got = {(r["symbol"], r["trade_id"]): r for r in tr.stop_exits(lots, runs, KEYS, n_atr, stop_loss, take_profit).collect()}
+    by_symbol = {k: g.sort_values("date").to_dict("records") for k, g in bars.groupby("symbol")}
+    lots = lots.collect()
+    assert len(lots) == len(got) > 20
+    for lot in lots:
+        r = got[lot["symbol"], lot["trade_id"]]
+        date, price, why = first_touch(lot, by_symbol[lot["symbol"]], n_atr, stop_loss, take_profit)
+        assert (r["exit_date"], r["exit_reason"]) == (date, why) and abs(r["exit_price"] - price) < 1e-9
+        assert abs(r["pnl"] - lot["side"] * lot["units"] * (price - lot["entry_price"])) < 1e-6
