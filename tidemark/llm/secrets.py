@@ -25,11 +25,14 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_="
 CANDIDATE = r"[A-Za-z0-9+/_=]{20,}"
 WINDOW = 20
 #: Characters of a candidate, and the bits per character from which a window counts as random.
-CLASSES = ((r"^[0-9]+$", 99.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 99.0), (r"^[A-Za-z0-9]+$", 3.7), ("", 3.8))
-#: Harmless strings: placeholders, runs of the alphabet or of digits, paths and names joined by signs.
-ALLOWED = (r"(?i)example|placeholder|abcdefgh|01234567|x{6}", r"^[/=_+]*[A-Za-z]+([/=_+]+[A-Za-z]*)*$", r"^[0-9/_=+]+$")
+CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.9), (r"^[A-Za-z0-9]+$", 3.7), ("", 3.8))
+#: Harmless strings: placeholders, runs of the alphabet, numbers, words joined by signs as in paths, and
+#: words joined by capitals. No pattern tries a string in more than one way, however long it is.
+ALLOWED = (r"(?i)example|placeholder|abcdefgh|01234567|x{6}", r"^[0-9/_=+]++$", r"^[A-Za-z]*+[/=_+][A-Za-z/=_+]*+$",
+           r"^[a-z]*+(?:[A-Z][a-z]{2,}+)++$")
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+PART = "array<struct<start:int,text:string>>"
 
 
 def find_spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None) -> Column:
@@ -54,48 +57,80 @@ def find_spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], C
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def find_candidates(text: Column) -> Column:
+    """Start, in code points, and text of the strings that may hold a random part."""
+    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    steps = F.zip_with(F.slice(F.split(text, CANDIDATE, -1), 1, F.size(matches)), matches,
+                       lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+
+    def step(state: Column, at: Column) -> Column:
+        start = state["at"] + at["gap"]
+        found = F.array(F.struct(start.alias("start"), at["match"].alias("text")))
+        return F.struct((start + F.length(at["match"])).alias("at"), F.concat(state["found"], found).alias("found"))
+
+    none = F.array().cast(PART)
+    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
+    return F.when(text.rlike(CANDIDATE), found).otherwise(none)
+
+
+def outside(candidate: Column, known: Column) -> Column:
+    """The parts of a candidate that none of the sorted `known` spans covers."""
+    start, text = candidate["start"], candidate["text"]
+    end = start + F.length(text)
+    part = lambda a, b: F.array(F.struct(a.alias("start"), F.substring(text, a - start + 1, b - a).alias("text")))
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.when(span["start"] > state["at"], F.concat(state["parts"], part(state["at"], span["start"])))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.coalesce(before, state["parts"]).alias("parts"))
+
+    touching = F.filter(known, lambda k: (k["start"] < end) & (start < k["end"]))
+    left = F.aggregate(touching, F.struct(start.alias("at"), F.array().cast(PART).alias("parts")), step,
+                       lambda s: F.when(s["at"] < end, F.concat(s["parts"], part(s["at"], end))).otherwise(s["parts"]))
+    return F.when(F.size(touching) > 0, left).otherwise(F.array(candidate))
+
+
 def random_part(candidate: Column) -> Column:
     """First and last place (from 0) of windows whose entropy reaches the candidate's threshold."""
     threshold = F.coalesce(*(F.when(candidate.rlike(chars), bits) for chars, bits in CLASSES))
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(candidate, i, F.lit(1)))
+    places = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    # Each character with the one that leaves the window as it enters; 0 stands for none.
+    steps = F.zip_with(places, F.concat(F.array_repeat(F.lit(0), WINDOW), F.slice(places, 1, F.length(candidate) - WINDOW)),
+                       lambda new, old: F.struct(new.alias("new"), old.alias("old")))
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def slide(state: Column, i: Column) -> Column:
-        new, old = place(i), F.when(i > WINDOW, place(i - WINDOW)).otherwise(0)
+    def slide(state: Column, step: Column) -> Column:
+        new, old, i = step["new"], step["old"], state["i"] + 1
         counts = state["counts"]
         more, less = F.get(counts, new), F.get(counts, old)
         change = F.when(new == old, 0.0).otherwise(
             weight(more + 1) - weight(more) + F.when(old > 0, weight(less - 1) - weight(less)).otherwise(0.0))
         total = state["total"] + change
-        full = (i >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= threshold)
+        full = (i >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= state["threshold"])
         return F.struct(
+            i.alias("i"), state["threshold"].alias("threshold"),
             F.transform(counts, lambda n, k: n + (k == new).cast("int") - ((k == old) & (k > 0)).cast("int")).alias("counts"),
             total.alias("total"),
             F.when(full & (state["first"] < 0), i - WINDOW).otherwise(state["first"]).alias("first"),
             F.when(full, i).otherwise(state["last"]).alias("last"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(-1).alias("first"), F.lit(-1).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, slide)
+    start = F.struct(F.lit(0).alias("i"), threshold.alias("threshold"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
+    return F.aggregate(steps, start, slide, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
 def random_spans(text: Column, known: Column, allowed: tuple[str, ...]) -> Column:
-    """Random parts of candidates outside the allow-list and outside `known` spans."""
-    def spared(candidate: Column) -> Column:
-        out = F.lit(True)
+    """Random parts of candidates outside `known` spans and outside the allow-list."""
+    def suspect(part: Column) -> Column:
+        out = F.length(part["text"]) >= WINDOW
         for pattern in allowed:
-            out = out & ~candidate.rlike(pattern)
+            out = out & ~part["text"].rlike(pattern)
         return out
 
-    spans = find_spans(text, CANDIDATE, "entropy", spared)
-
-    def narrow(span: Column) -> Column:
-        part = random_part(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-        return F.struct((span["start"] + part["first"]).alias("start"), span["kind"].alias("kind"),
-                        F.when(part["first"] >= 0, span["start"] + part["last"]).alias("end"))
-
-    outside = F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return F.filter(F.transform(outside, narrow), lambda s: s["end"].isNotNull())
+    parts = F.filter(F.flatten(F.transform(find_candidates(text), lambda c: outside(c, known))), suspect)
+    found = F.transform(parts, lambda p: F.struct(p["start"].alias("at"), random_part(p["text"]).alias("part")))
+    return F.transform(F.filter(found, lambda f: f["part"]["first"] >= 0), lambda f: F.struct(
+        (f["at"] + f["part"]["first"]).alias("start"), F.lit(KINDS.index("entropy")).alias("kind"),
+        (f["at"] + f["part"]["last"]).alias("end")))
 
 
 def find_secrets(documents: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
