@@ -8,10 +8,16 @@ Good-Turing estimates. One "unknown word" takes the probability left over among
 n-gram tables of every order are partitioned by the n-gram's code. Blocks of documents send their
 distinct n-grams to these partitions and get counts and back-off weights in return, so no table
 has to fit in one machine.
+
+An n-gram of three or more words can only occur in another block if both shorter n-grams inside it
+do. Blocks therefore ask about words and pairs first, and then only about those longer n-grams whose
+parts are shared; they count the others themselves. Weights of unshared histories stay there, too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +35,8 @@ DISCOUNTED = 5
 END = np.uint64(0x5DEECE66D1234567)
 
 DEALT = "block bigint, group bigint"
+#: What a block learns about an n-gram besides its count: it lists it first, and others have it too.
+FIRST, SHARED = 1, 2
 
 
 class Tokens:
@@ -72,38 +80,102 @@ class Discounts:
         return count * np.where(count <= DISCOUNTED, self.factor[np.minimum(count, DISCOUNTED)], 1.0)
 
 
+class Level:
+    """A block's n-grams of one length: their counts over all blocks, and what else is known of them."""
+
+    def __init__(self, tokens: Tokens, learn: np.ndarray, n: int, shorter: Level | None) -> None:
+        start, at = tokens.start[n], tokens.sample[n]
+        self.count = np.bincount(tokens.own[n][start], learn[tokens.row[start]], len(at)).astype(np.int64)
+        self.mark = np.full(len(at), FIRST, np.uint8)
+        self.asked = np.ones(len(at), bool)
+        if n > 1:
+            own = tokens.own[n - 1]
+            self.asked = shorter.shared[own[at]] & shorter.shared[own[at + 1]]
+
+    def take(self, answers: pa.Table) -> None:
+        """Take over the answers to the n-grams that were asked about."""
+        if "total" in answers.column_names:
+            self.count[self.asked] = in_group_order(answers, "total", np.int64)
+        self.mark[self.asked] = in_group_order(answers, "mark", np.uint8)
+
+    @property
+    def shared(self) -> np.ndarray:
+        return self.mark & SHARED > 0
+
+
+def levels_of(tokens: Tokens, docs: pa.Table, counted: pa.Table | None, groups: int) -> list[Level]:
+    """All lengths of a block's n-grams, with the answers that `counted` has to them so far."""
+    learn, out = docs["learn"].fill_null(False).to_numpy(), []
+    for n in range(len(tokens.keys)):
+        out.append(Level(tokens, learn, n, out[-1] if out else None))
+        part = counted.filter(pc.equal(pc.divide(counted["group"], groups), n)) if counted else None
+        if part:
+            out[-1].take(part)
+    return out
+
+
 class Model:
     """What the tables answered about a block's n-grams."""
 
-    def __init__(self, tokens: Tokens, counted: pa.Table, order: int, groups: int, min_count: int) -> None:
-        level = pc.divide(counted["group"], groups)
-        self.count, self.seen, self.discounts = [], [], []
-        for n in range(order):
-            part = counted.filter(pc.equal(level, n))
-            self.count.append(in_group_order(part, "total", np.int64))
-            self.seen.append(self.count[n] >= (min_count if n else 1))
-            stats = part["stats"][0].as_py() if part.num_rows else {"total": 0, "types": 0, "seen": [0] * 6}
-            self.discounts.append(Discounts(**stats))
+    def __init__(self, tokens: Tokens, docs: pa.Table, counted: pa.Table, groups: int, min_count: int) -> None:
+        self.tokens, self.levels = tokens, levels_of(tokens, docs, counted, groups)
+        self.count = [level.count for level in self.levels]
+        self.seen = [count >= (min_count if n else 1) for n, count in enumerate(self.count)]
+        stats = dict(zip(pc.divide(counted["group"], groups).to_pylist(), counted["stats"].to_pylist(), strict=True))
+        self.discounts = [Discounts(**stats.get(n, {"total": 0, "types": 0, "seen": [0] * 6})) for n in range(len(self.count))]
         words_ = self.discounts[0]
         unknown = (1 + words_.freed) / (words_.total + 1)
         one = words_.of(self.count[0]) / (words_.total + 1)
         self.share = [np.where(self.seen[0], one, unknown)]
-        for n in range(1, order):
+        for n in range(1, len(self.count)):
             history = self.count[n - 1][tokens.own[n - 1][tokens.sample[n]]]
             self.share.append(self.discounts[n].of(self.count[n]) / (history + 1))
 
+    def after(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per history of n words, over n-grams that this block lists first: the probability of words
+        seen after it, with it and with the shorter history."""
+        use = np.flatnonzero((self.levels[n].mark & FIRST > 0) & self.seen[n])
+        at, own = self.tokens.sample[n][use], self.tokens.own[n - 1]
+        size = len(self.tokens.keys[n - 1])
+        return np.bincount(own[at], self.share[n][use], size), np.bincount(own[at], self.share[n - 1][own[at + 1]], size)
 
-def send_counts(table: pa.Table, order: int, groups: int) -> pa.Table:
-    """Distinct n-grams of a block, with their counts in its training texts."""
-    t, learn = Tokens(table, order, groups), table["learn"].fill_null(False).to_numpy()
-    block, parts = table["block"][0].as_py(), []
-    for n in range(order):
-        start = t.start[n]
-        counts = np.bincount(t.own[n][start], learn[t.row[start]], len(t.keys[n]))
-        parts.append(deal(block, t.group[n], keys=t.keys[n], counts=counts.astype(np.int32)))
+
+def weight_of(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Weight of the words unseen after a history; 1 if none was seen."""
+    return np.where(seen > 0, (1 - seen) / np.maximum(1 - lower, 1e-12), 1.0)
+
+
+def send_counts(table: pa.Table, counted: pa.Table | None, lengths: range, groups: int) -> pa.Table:
+    """Distinct n-grams of a block that may occur in others, with their counts in its training texts.
+
+    `own` sums up the others, which get no further: occurrences, distinct n-grams, and how many were
+    seen 1, 2, ... times.
+    """
+    t = Tokens(table, lengths.stop, groups)
+    levels, block, parts = levels_of(t, table, counted, groups), table["block"][0].as_py(), []
+    for n in lengths:
+        ask, count = levels[n].asked, levels[n].count
+        dealt = deal(block, t.group[n][ask], keys=t.keys[n][ask], counts=count[ask].astype(np.int32))
+        parts.append(dealt.append_column("own", pa.nulls(len(dealt), pa.list_(pa.int64()))))
+        parts.append(pa.table({"block": [block], "group": [n * groups], "keys": [b""], "counts": [b""],
+                               "own": pa.array([summed_up(count[~ask])], pa.list_(pa.int64()))}))
     return pa.concat_tables(parts)
 
 
+def ask_first(lengths: range, groups: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda table: send_counts(table, None, lengths, groups)
+
+
+def ask_next(lengths: range, groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda table, counted: send_counts(table, counted, lengths, groups)
+
+
+def summed_up(count: np.ndarray) -> list[int]:
+    """Of some n-grams' counts: their sum, how many are not 0, and how many are 1, 2, ..."""
+    seen = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    return [int(count.sum()), int((count > 0).sum()), *seen[1:DISCOUNTED + 2].tolist()]
+
+
 def add_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of a partition's n-grams over all blocks, and where each was first listed."""
     keys, cuts = joined(table, "keys", np.uint64)
@@ -113,71 +185,61 @@ def add_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def total_counts(table: pa.Table) -> pa.Table:
-    """Answers each block's n-grams with their total count; one block gets each n-gram's `first`."""
-    total, first, own, cuts = add_counts(table.sort_by("block"))
-    firsts = np.zeros(len(own), bool)
-    firsts[first] = True
-    return answer(table.sort_by("block"), cuts, total=total[own], first=firsts)
+    """Answers each block's n-grams with their total count, and marks them."""
+    table = table.sort_by("block")
+    total, first, own, cuts = add_counts(table)
+    mark = (np.bincount(own, minlength=len(first)) > 1)[own].astype(np.uint8) * np.uint8(SHARED)
+    mark[first] |= FIRST
+    return answer(table, cuts, total=total[own], mark=mark)
 
 
 def count_counts(table: pa.Table) -> pa.Table:
-    """Of one partition: all occurrences, distinct n-grams, and how many were seen 1, 2, ... times."""
-    total = add_counts(table)[0]
-    seen = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    return pa.table({"group": table["group"][:1], "total": [int(total.sum())],
-                     "types": [int((total > 0).sum())], "seen": [seen[1:DISCOUNTED + 2].tolist()]})
+    """Of one partition, with what blocks counted themselves: all occurrences, distinct n-grams, and
+    how many were seen 1, 2, ... times."""
+    own = [x for x in table["own"].to_pylist() if x is not None]
+    total, types, *seen = np.sum([summed_up(add_counts(table)[0]), *own], axis=0).tolist()
+    return pa.table({"group": table["group"][:1], "total": [total], "types": [types], "seen": [seen]})
 
 
 def send_shares(table: pa.Table, counted: pa.Table, order: int, groups: int, min_count: int) -> pa.Table:
-    """Per history: the probability of words seen after it, with it and with the shorter history."""
+    """Per history that other blocks have too: the probability of words seen after it."""
     t = Tokens(table, order, groups)
-    m = Model(t, counted, order, groups, min_count)
-    level = pc.divide(counted["group"], groups)
-    block, parts = table["block"][0].as_py(), []
+    m, block = Model(t, table, counted, groups, min_count), table["block"][0].as_py()
+    parts = [deal(block, t.group[0][:0], keys=t.keys[0][:0], seen=np.zeros(0), lower=np.zeros(0))]
     for n in range(1, order):
-        first = in_group_order(counted.filter(pc.equal(level, n)), "first", bool)
-        use = np.flatnonzero(first & m.seen[n])
-        at = t.sample[n][use]
-        history, shorter = t.own[n - 1][at], t.own[n - 1][at + 1]
-        size = len(t.keys[n - 1])
-        seen = np.bincount(history, m.share[n][use], size)
-        lower = np.bincount(history, m.share[n - 1][shorter], size)
-        have = np.flatnonzero(seen)
-        parts.append(deal(block, t.group[n - 1][have], keys=t.keys[n - 1][have], seen=seen[have],
-                          lower=lower[have]))
-    return pa.concat_tables(parts) if parts else deal(block, t.group[0][:0], keys=t.keys[0][:0],
-                                                      seen=np.zeros(0), lower=np.zeros(0))
+        seen, lower = m.after(n)
+        have = np.flatnonzero((seen > 0) & m.levels[n - 1].shared)
+        parts.append(deal(block, t.group[n - 1][have], keys=t.keys[n - 1][have], seen=seen[have], lower=lower[have]))
+    return pa.concat_tables(parts)
 
 
 def backoff_weights(asked: pa.Table, shares: pa.Table, histories: int) -> pa.Table:
-    """Answers each block's histories with the weight of their unseen words; 1 if none was seen.
+    """Answers each block's shared histories with the weight of their unseen words.
 
     Groups from `histories` on hold the longest n-grams, which are no history and get no answer.
     """
     asked = asked.filter(pc.less(asked["group"], histories))
     keys, cuts = joined(asked, "keys", np.uint64)
+    known, own, listed = np.unique(keys, return_inverse=True, return_counts=True)
     shares = shares.sort_by("block")
-    own_keys, _ = joined(shares, "keys", np.uint64)
-    known, own = np.unique(own_keys, return_inverse=True)
-    weight = np.ones(len(keys))
-    if len(known):
-        left = 1 - np.bincount(own, joined(shares, "seen", np.float64)[0])
-        lower = 1 - np.bincount(own, joined(shares, "lower", np.float64)[0])
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        weight = np.where(known[at] == keys, (left / np.maximum(lower, 1e-12))[at], weight)
-    return answer(asked, cuts, weight=weight)
+    at = np.searchsorted(known, joined(shares, "keys", np.uint64)[0])
+    seen, lower = (np.bincount(at, joined(shares, name, np.float64)[0], len(known)) if len(known) else np.zeros(0)
+                   for name in ("seen", "lower"))
+    shared = listed[own] > 1
+    return answer(asked, np.r_[0, np.cumsum(shared)][cuts], weight=weight_of(seen, lower)[own][shared])
 
 
 def score_block(table: pa.Table, found: pa.Table, order: int, groups: int, min_count: int) -> pa.Table:
     """Scores of a block's texts, token by token from the longest history down."""
     t = Tokens(table, order, groups)
     weighted = found.filter(pc.is_valid(found["weight"]))
-    m = Model(t, found.filter(pc.is_null(found["weight"])), order, groups, min_count)
+    m = Model(t, table, found.filter(pc.is_null(found["weight"])), groups, min_count)
     level = pc.divide(weighted["group"], groups)
     count = m.count[0][t.own[0]]
     score = np.log10(m.share[0][t.own[0]])
     for n in range(1, order):
-        weight = in_group_order(weighted.filter(pc.equal(level, n - 1)), "weight", np.float64)
+        weight = weight_of(*m.after(n))
+        weight[m.levels[n - 1].shared] = in_group_order(weighted.filter(pc.equal(level, n - 1)), "weight", np.float64)
         start = t.start[n]
         own, last = t.own[n][start], start + n
         back = score[last] + np.log10(weight[t.own[n - 1][start]])
@@ -205,23 +267,34 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     blocks = count_blocks(documents, block_bytes)
     groups = max(1, blocks // 2)
     docs = in_blocks(documents, blocks, learn=learn).groupBy("block")
-    asked = docs.applyInArrow(lambda t: send_counts(t, order, groups), f"{DEALT}, keys binary, counts binary")
-    by_group = asked.groupBy("group")
-    parts = by_group.applyInArrow(count_counts, "group bigint, total bigint, types bigint, seen array<bigint>")
     level = F.floor(F.col("group") / groups).alias("level")
+    sent, schema = [], f"{DEALT}, keys binary, counts binary, own array<bigint>"
+    counted = parts = None
+    for lengths in (range(min(order, 2)), *(range(n, n + 1) for n in range(2, order))):
+        if counted is None:
+            asked = docs.applyInArrow(ask_first(lengths, groups), schema)
+        else:  # whether n-grams are shared is all that blocks need to know here
+            asked = docs.cogroup(counted.where(level > 0).select("block", "group", "mark").groupBy("block")).applyInArrow(
+                ask_next(lengths, groups), schema)
+        by_group = asked.groupBy("group")
+        totals = by_group.applyInArrow(total_counts, f"{DEALT}, total binary, mark binary")
+        stats = by_group.applyInArrow(count_counts, "group bigint, total bigint, types bigint, seen array<bigint>")
+        counted, parts = (totals, stats) if counted is None else (counted.union(totals), parts.union(stats))
+        sent.append((lengths, by_group))
     stats = parts.groupBy(level).agg(F.struct(
         F.sum("total").alias("total"), F.sum("types").alias("types"),
         F.array(*(F.sum(F.col("seen")[k]) for k in range(DISCOUNTED + 1))).alias("seen")).alias("stats"))
-    totals = by_group.applyInArrow(total_counts, f"{DEALT}, total binary, first binary")
     # One row of statistics per order, so the broadcast has `order` rows.
-    counted = totals.select("*", level).join(F.broadcast(stats), "level").drop("level")
+    counted = counted.select("*", level).join(F.broadcast(stats), "level").drop("level")
     shares = docs.cogroup(counted.groupBy("block")).applyInArrow(
         lambda t, c: send_shares(t, c, order, groups, min_count),
         f"{DEALT}, keys binary, seen binary, lower binary")
-    weights = by_group.cogroup(shares.groupBy("group")).applyInArrow(
-        lambda a, s: backoff_weights(a, s, (order - 1) * groups), f"{DEALT}, weight binary")
-    # Scoring needs the counts, not which block listed an n-gram first.
-    found = counted.drop("first").unionByName(weights, allowMissingColumns=True)
+    found = counted.withColumn("weight", F.lit(None).cast("binary"))
+    for lengths, by_group in sent:
+        if lengths.start < order - 1:
+            own = shares.where((level >= lengths.start) & (level < lengths.stop))
+            found = found.unionByName(by_group.cogroup(own.groupBy("group")).applyInArrow(
+                lambda a, s: backoff_weights(a, s, (order - 1) * groups), f"{DEALT}, weight binary"), allowMissingColumns=True)
     return docs.cogroup(found.groupBy("block")).applyInArrow(
         lambda t, f: score_block(t, f, order, groups, min_count),
         "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
