@@ -1,8 +1,10 @@
-"""Toxicity of texts by a factorization machine over hashed terms.
+"""Toxicity of texts by a factorization machine over hashed words.
 
-A term is a word's first few bytes, so inflected forms share terms. Besides a weight of its own,
-each term has a vector, and the product of two terms' vectors is the weight of meeting both in one
-text: an insult next to a group's name can weigh more than the two alone.
+Besides a weight of its own, each word has a vector, and the product of two words' vectors is the
+weight of meeting both in one text: an insult next to a group's name can weigh more than the two
+alone, or be the only sign if neither tells anything by itself. Every word of the sample takes part.
+So that rare words are not learnt by heart, a word's own weight counts as far as the labels differ
+between texts with and without it, and its vector as far as the word is common.
 """
 
 from __future__ import annotations
@@ -15,88 +17,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import group_cuts
-from tidemark.llm.linear import descend
-from tidemark.llm.words import row_chunks, text_bytes, word_starts
+from tidemark.llm.words import row_chunks, text_bytes, words
 from tidemark.sources.tables import read_table
 
-PREFIXES = (4, 5, 6, 7)
 HASH_BITS = 20
 SAMPLE = 16_000
-TERMS = 1024
 FACTORS = 4
+#: Passes over the sample, texts per step, step size, and how strongly weights and vectors are drawn to zero.
+PASSES, BATCH, RATE, SHRINK_WEIGHTS, SHRINK_VECTORS = 10, 256, 0.1, 1e-4, 1e-2
 
 
 def terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of rows: the first row, then row and hashed term of every word prefix."""
+    """For runs of rows: the first row, then row and hash of every distinct word of a text."""
     for first, last in row_chunks(text_bytes(texts)[1]):
-        row, codes = word_starts(texts.slice(first, last - first), PREFIXES)
-        yield first, np.tile(row, len(PREFIXES)), (codes.ravel() >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        own = words(texts.slice(first, last - first), lower=True)
+        code = (own.code >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        yield first, *np.divmod(np.unique((own.row << HASH_BITS) + code), 1 << HASH_BITS)
+
+
+def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Root of the log-likelihood ratio of each word, from the numbers of texts that have it; 1 at most."""
+    share = lambda k, n: (k + 0.5) / (n + 1)
+    both = share(toxic + clean, n_toxic + n_clean)
+    told = sum(n * (s * np.log(s / both) + (1 - s) * np.log((1 - s) / (1 - both)))
+               for s, n in ((share(toxic, n_toxic), n_toxic), (share(clean, n_clean), n_clean)))
+    return np.sqrt(np.maximum(told, 0) / max(told.max(initial=0), 1e-9))
 
 
 class FactorizationMachine:
-    """A logistic model of which of `slots`' terms a text has, with pairwise products."""
+    """A logistic model of which words a text has, with pairwise products."""
 
     def __init__(self, texts: list[np.ndarray], toxic: np.ndarray) -> None:
-        size = 1 << HASH_BITS
-        rate = [np.zeros(size), np.zeros(size)]
-        for own, label in zip(texts, toxic, strict=True):
-            rate[int(label)][own] += 1
-        n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
-        share = [(r + 0.5) / (k + 1) for r, k in zip(rate, n, strict=True)]
-        # Terms that tell most about the label: log-likelihood ratio, signed either way.
-        both = (rate[0] + rate[1] + 1) / (n.sum() + 2)
-        told = sum(k * (s * np.log(s / both) + (1 - s) * np.log((1 - s) / (1 - both))) for s, k in zip(share, n, strict=True))
-        told[rate[0] + rate[1] < 3] = 0
-        chosen = np.argsort(-told, kind="stable")[:TERMS]
-        chosen = chosen[told[chosen] > 0]
-        self.slot = np.full(size, -1, np.int32)
-        self.slot[chosen] = np.arange(len(chosen))
-        x = np.zeros((len(texts), len(chosen)), np.float32)
-        for k, own in enumerate(texts):
-            at = self.slot[own]
-            x[k, at[at >= 0]] = 1
-        self._fit(x, toxic)
-
-    def _fit(self, x: np.ndarray, toxic: np.ndarray) -> None:
-        width, y = x.shape[1], toxic.astype(np.float32)
-        start = np.random.Generator(np.random.PCG64(3)).normal(0, 0.1, (width, FACTORS + 1)).astype(np.float32)
-        start[:, 0] = 0
-        prior = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-
-        def gradient(p: np.ndarray) -> np.ndarray:
-            w = p[1:].reshape(width, FACTORS + 1)
-            each = x @ w
-            pair = 0.5 * (each[:, 1:]**2 - x @ w[:, 1:]**2).sum(1)
-            wrong = (1 / (1 + np.exp(-np.clip(p[0] + each[:, 0] + pair, -50, 50))) - y) / len(y)
-            g = np.empty_like(w)
-            g[:, 0] = x.T @ wrong
-            g[:, 1:] = x.T @ (wrong[:, None] * each[:, 1:]) - (x.T @ wrong)[:, None] * w[:, 1:]
-            return np.r_[wrong.sum(), (g + 2e-5 * w).ravel()].astype(np.float32)
-
-        found = descend(gradient, np.r_[prior, start.ravel()].astype(np.float32), 300, 0.05)
-        self.bias, self.weights = float(found[0]), found[1:].reshape(width, FACTORS + 1)
+        order = np.random.Generator(np.random.PCG64(3)).permutation(len(texts))
+        y, ends = toxic[order].astype(float), np.cumsum([0, *(len(texts[k]) for k in order)])
+        known, word = np.unique(np.concatenate([np.zeros(0, np.int64), *(texts[k] for k in order)]).astype(np.int64), return_inverse=True)
+        self.slot = np.full(1 << HASH_BITS, -1, np.int32)
+        self.slot[known] = np.arange(len(known))
+        texts_with = np.bincount(word, minlength=len(known))
+        toxic_with = np.bincount(word, np.repeat(y, np.diff(ends)), len(known))
+        scale = np.empty((len(known), FACTORS + 1), np.float32)
+        scale[:, 0] = evidence(toxic_with, texts_with - toxic_with, int(y.sum()), int(len(y) - y.sum()))
+        scale[:, 1:] = np.sqrt(texts_with / max(texts_with.max(initial=0), 1))[:, None]
+        self.bias = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+        self.weights = self._fit(y, word, ends, scale) * scale
+
+    def _fit(self, y: np.ndarray, word: np.ndarray, ends: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """Weight and vector of each word by Adam, with a rate that falls to zero."""
+        w = np.random.Generator(np.random.PCG64(4)).normal(0, 0.05, scale.shape).astype(np.float32)
+        w[:, 0] = 0
+        mean, square, shrink = np.zeros_like(w), np.zeros_like(w), np.array([SHRINK_WEIGHTS] + [SHRINK_VECTORS] * FACTORS, np.float32)
+        starts = [k for _ in range(PASSES) for k in range(0, len(y), BATCH)]
+        for step, first in enumerate(starts, 1):
+            last = min(first + BATCH, len(y))
+            own = word[ends[first]:ends[last]]
+            row = np.repeat(np.arange(last - first), np.diff(ends[first:last + 1]))
+            x = w[own] * scale[own]
+            logit, each = self._logits(row, x, last - first)
+            wrong = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y[first:last]) / (last - first)
+            slope = np.empty_like(w)
+            slope[:, 0] = np.bincount(own, wrong[row], len(w))
+            for k in range(1, FACTORS + 1):
+                slope[:, k] = np.bincount(own, wrong[row] * (each[row, k] - x[:, k]), len(w))
+            slope = slope * scale + shrink * w
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            rate = RATE * (1 - step / (len(starts) + 1))
+            w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+            self.bias -= 5 * rate * float(wrong.sum())
+        return w
+
+    def _logits(self, row: np.ndarray, x: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each text before the logistic curve, and the sums of its words' weights and vectors."""
+        each = np.stack([np.bincount(row, x[:, k], rows) for k in range(x.shape[1])], 1)
+        squares = np.bincount(row, (x[:, 1:] ** 2).sum(1), rows)
+        return self.bias + each[:, 0] + 0.5 * ((each[:, 1:] ** 2).sum(1) - squares), each
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
         total = np.full(len(texts), self.bias)
-        for first, row, term in terms(texts):
-            slot = self.slot[term]
-            row, slot = np.divmod(np.unique(row[slot >= 0] * TERMS + slot[slot >= 0]), TERMS)
-            if not len(row):
-                continue
-            w, rows = self.weights[slot].astype(float), int(row[-1]) + 1
-            each = np.stack([np.bincount(row, w[:, k], rows) for k in range(w.shape[1])], 1)
-            squares = np.bincount(row, (w[:, 1:]**2).sum(1), rows)
-            total[first:first + rows] += each[:, 0] + 0.5 * ((each[:, 1:]**2).sum(1) - squares)
+        for first, row, word in terms(texts):
+            slot = self.slot[word]
+            row, slot = row[slot >= 0], slot[slot >= 0]
+            if len(row):
+                rows = int(row[-1]) + 1
+                total[first:first + rows] = self._logits(row, self.weights[slot], rows)[0]
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
 def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct hashed terms of each text, packed."""
+    """The distinct hashed words of each text, packed."""
     for batch in batches:
         out = [b""] * len(batch)
         for first, row, term in terms(batch["text"]):
-            row, term = np.divmod(np.unique((row << HASH_BITS) + term), 1 << HASH_BITS)
             rows, cuts = group_cuts(row)
             for k, a, b in zip(rows, cuts[:-1], cuts[1:], strict=True):
                 out[first + k] = term[a:b].astype(np.int32).tobytes()
@@ -118,7 +130,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     """doc_id of every document with score, the probability that its text is toxic.
 
     `labels` (doc_id, toxic) is what to learn from; 1 means toxic, null is left out. Null and empty
-    texts get the score of a text without any telling term. Without labels every text gets 0.5.
+    texts get the score of a text without any known word. Without labels every text gets 0.5.
     Rows are scored one by one, repeated ones alike.
     """
     model = learn_toxicity(documents, labels, sample)

@@ -102,15 +102,6 @@ def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     return Words(_rows(offsets, starts), _code(_sums(data, lower), starts, ends))
 
 
-def word_starts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Row of each word, and codes of its first bytes, lower-cased: one line per length."""
-    data, offsets = text_bytes(texts)
-    starts, ends = _bounds(data, offsets)
-    sums = _sums(data, True)
-    return (_rows(offsets, starts),
-            np.stack([_code(sums, starts, np.minimum(starts + n, ends)) for n in lengths]))
-
-
 def words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """Codes of all words of a text column, in order. With `lower`, A-Z count as a-z."""
     data, offsets = text_bytes(texts)
