@@ -105,14 +105,16 @@ def learn_languages(documents: DataFrame, learn: Column, per_language: int = SAM
     return LanguageModel(x[order], rows["lang"].to_numpy()[order])
 
 
-def identify_languages(documents: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """`documents` with lang_pred, a language among those learnt, and score, from 0 to 1.
+def identify_languages(documents: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE,
+                       judge: Column | None = None) -> DataFrame:
+    """`documents`, or those where `judge` holds, with lang_pred, a language among those learnt, and
+    score, from 0 to 1.
 
     Columns of these names are replaced. Texts that are null or have no letter get "und" and score
     0, and so does every text if no row may be learnt from.
     """
     model = learn_languages(documents, learn, per_language)
-    rest = documents.drop("lang_pred", "score")
+    rest = (documents if judge is None else documents.where(judge)).drop("lang_pred", "score")
     types = StructType([*rest.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
