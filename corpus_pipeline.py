@@ -17,10 +17,24 @@ from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 
+#: Scores from which a prediction replaces a given language, for texts of so many characters or more, and
+#: below which a text counts as being in no language. Held-out clean texts score 0.99 and more.
+SURE, SURE_CHARS, LEAST = 0.99, 50, 0.5
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a language and fill in missing languages; given ones stay."""
-    found = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop texts that are in no language, correct wrong languages and fill in missing ones.
+
+    Each half of the documents is judged by what the other half teaches, so that no wrong label
+    confirms itself. Null and empty texts and those without a letter go. Repeated rows and null ids
+    are kept, and so are languages if there is nothing to learn from.
+    """
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    found = identify_languages(docs, half == 1, judge=half == 0).union(identify_languages(docs, half == 0, judge=half == 1))
+    known = F.col("lang_pred") != UNKNOWN
+    sure = known & (F.col("score") >= SURE) & (F.length("text") >= SURE_CHARS)
+    lang = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", F.when(known, F.col("lang_pred"))))
+    return found.where(F.col("text").rlike(r"\p{L}") & (~known | (F.col("score") >= LEAST))).withColumn("lang", lang).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
