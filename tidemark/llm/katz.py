@@ -6,8 +6,8 @@ times a weight that makes the probabilities of all words sum to 1. Counts are di
 Good-Turing estimates. One "unknown word" takes the probability left over among single words.
 
 n-gram tables of every order are partitioned by the n-gram's code. Blocks of documents send their
-distinct n-grams to these partitions and get counts and back-off weights in return, so no table
-has to fit in one machine.
+distinct n-grams to these partitions and get counts in return, so no table has to fit in one machine.
+Back-off weights stay in the partitions, which add their logarithms to the scores of the texts in need.
 
 An n-gram of three or more words can only occur in another block if both shorter n-grams inside it
 do. Blocks therefore ask about words and pairs first, and then only about those longer n-grams whose
@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import (BLOCK_BYTES, answer, count_blocks, deal, hash_group, in_blocks,
-                                 in_group_order, joined)
+from tidemark.llm.blocks import (BLOCK_BYTES, answer, count_blocks, deal, group_cuts, hash_group,
+                                 in_blocks, in_group_order, joined, pack)
 from tidemark.llm.words import grams, within_row, words
 from tidemark.sources.tables import read_table
 
@@ -37,6 +37,10 @@ END = np.uint64(0x5DEECE66D1234567)
 DEALT = "block bigint, group bigint"
 #: What a block learns about an n-gram besides its count: it lists it first, and others have it too.
 FIRST, SHARED = 1, 2
+#: Scores of a block's texts, and what it tells a group of histories.
+SCORES = {"block": "bigint", "row": "bigint", "doc_id": "bigint", "learn": "boolean", "n_tokens": "bigint",
+          "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
+SHARES = dict.fromkeys(("seen", "seen_sums", "lower", "lower_sums", "need", "need_row", "need_below"), "binary")
 
 
 class Tokens:
@@ -124,25 +128,35 @@ class Model:
         stats = dict(zip(pc.divide(counted["group"], groups).to_pylist(), counted["stats"].to_pylist(), strict=True))
         self.discounts = [Discounts(**stats.get(n, {"total": 0, "types": 0, "seen": [0] * 6})) for n in range(len(self.count))]
         words_ = self.discounts[0]
-        unknown = (1 + words_.freed) / (words_.total + 1)
-        one = words_.of(self.count[0]) / (words_.total + 1)
-        self.share = [np.where(self.seen[0], one, unknown)]
+        self.share = [np.where(self.seen[0], words_.of(self.count[0]), 1 + words_.freed) / (words_.total + 1)]
         for n in range(1, len(self.count)):
             history = self.count[n - 1][tokens.own[n - 1][tokens.sample[n]]]
             self.share.append(self.discounts[n].of(self.count[n]) / (history + 1))
 
     def after(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per history of n words, over n-grams that this block lists first: the probability of words
-        seen after it, with it and with the shorter history."""
+        """Per history of n words, over n-grams that this block lists first: the discounted counts of
+        words seen after it, and of the same words after the shorter history."""
         use = np.flatnonzero((self.levels[n].mark & FIRST > 0) & self.seen[n])
         at, own = self.tokens.sample[n][use], self.tokens.own[n - 1]
         size = len(self.tokens.keys[n - 1])
-        return np.bincount(own[at], self.share[n][use], size), np.bincount(own[at], self.share[n - 1][own[at + 1]], size)
+        shorter = self.discounts[n - 1].of(self.count[n - 1][own[at + 1]])
+        return np.bincount(own[at], self.discounts[n].of(self.count[n][use]), size), np.bincount(own[at], shorter, size)
 
+    def below(self, n: int) -> np.ndarray:
+        """Per history of n words, how often the shorter history occurs."""
+        if n == 1:
+            return np.full(len(self.count[0]), self.discounts[0].total)
+        return self.count[n - 2][self.tokens.own[n - 2][self.tokens.sample[n - 1] + 1]]
 
-def weight_of(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Weight of the words unseen after a history; 1 if none was seen."""
-    return np.where(seen > 0, (1 - seen) / np.maximum(1 - lower, 1e-12), 1.0)
+
+def log_weight(seen: np.ndarray, lower: np.ndarray, count: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """log10 of the weight of the words unseen after a history; 0 if none was seen.
+
+    `seen` and `lower` are discounted counts of the words seen after the history and after the
+    shorter one, which occur `count` and `below` times.
+    """
+    left = np.maximum(1 - lower / (below + 1), 1e-12)
+    return np.where(seen > 0, np.log10((1 - seen / (count + 1)) / left), 0.0)
 
 
 def send_counts(table: pa.Table, counted: pa.Table | None, lengths: range, groups: int) -> pa.Table:
@@ -201,57 +215,87 @@ def count_counts(table: pa.Table) -> pa.Table:
     return pa.table({"group": table["group"][:1], "total": [total], "types": [types], "seen": [seen]})
 
 
-def send_shares(table: pa.Table, counted: pa.Table, order: int, groups: int, min_count: int) -> pa.Table:
-    """Per history that other blocks have too: the probability of words seen after it."""
-    t = Tokens(table, order, groups)
-    m, block = Model(t, table, counted, groups, min_count), table["block"][0].as_py()
-    parts = [deal(block, t.group[0][:0], keys=t.keys[0][:0], seen=np.zeros(0), lower=np.zeros(0))]
-    for n in range(1, order):
-        seen, lower = m.after(n)
-        have = np.flatnonzero((seen > 0) & m.levels[n - 1].shared)
-        parts.append(deal(block, t.group[n - 1][have], keys=t.keys[n - 1][have], seen=seen[have], lower=lower[have]))
-    return pa.concat_tables(parts)
-
+def score_block(table: pa.Table, counted: pa.Table, order: int, groups: int, min_count: int) -> pa.Table:
+    """Scores of a block's texts, but for the weights of histories that other blocks have too.
 
-def backoff_weights(asked: pa.Table, shares: pa.Table, histories: int) -> pa.Table:
-    """Answers each block's shared histories with the weight of their unseen words.
-
-    Groups from `histories` on hold the longest n-grams, which are no history and get no answer.
+    For those, each group of histories gets the discounted counts of the words seen after them, in
+    the order of the keys it was sent, and the places where a text needs a weight. The scores go to a
+    group of their own. Texts are in the order of their codes, so a repeated task numbers them alike.
     """
-    asked = asked.filter(pc.less(asked["group"], histories))
-    keys, cuts = joined(asked, "keys", np.uint64)
-    known, own, listed = np.unique(keys, return_inverse=True, return_counts=True)
-    shares = shares.sort_by("block")
-    at = np.searchsorted(known, joined(shares, "keys", np.uint64)[0])
-    seen, lower = (np.bincount(at, joined(shares, name, np.float64)[0], len(known)) if len(known) else np.zeros(0)
-                   for name in ("seen", "lower"))
-    shared = listed[own] > 1
-    return answer(asked, np.r_[0, np.cumsum(shared)][cuts], weight=weight_of(seen, lower)[own][shared])
-
-
-def score_block(table: pa.Table, found: pa.Table, order: int, groups: int, min_count: int) -> pa.Table:
-    """Scores of a block's texts, token by token from the longest history down."""
+    table = table.sort_by("code")
     t = Tokens(table, order, groups)
-    weighted = found.filter(pc.is_valid(found["weight"]))
-    m = Model(t, table, found.filter(pc.is_null(found["weight"])), groups, min_count)
-    level = pc.divide(weighted["group"], groups)
-    count = m.count[0][t.own[0]]
-    score = np.log10(m.share[0][t.own[0]])
+    m, block, rows = Model(t, table, counted, groups, min_count), table["block"][0].as_py(), table.num_rows
+    score, parts = np.log10(m.share[0][t.own[0]]), []
     for n in range(1, order):
-        weight = weight_of(*m.after(n))
-        weight[m.levels[n - 1].shared] = in_group_order(weighted.filter(pc.equal(level, n - 1)), "weight", np.float64)
+        seen, lower = m.after(n)
+        count, below, level = m.count[n - 1], m.below(n), m.levels[n - 1]
         start = t.start[n]
-        own, last = t.own[n][start], start + n
-        back = score[last] + np.log10(weight[t.own[n - 1][start]])
+        own, history, last = t.own[n][start], t.own[n - 1][start], start + n
+        alone = np.where(level.shared, 0.0, log_weight(seen, lower, count, below))
         with np.errstate(divide="ignore"):
-            score[last] = np.where(m.seen[n][own], np.log10(m.share[n][own]), back)
-    words_, rows = m.discounts[0], table.num_rows
+            score[last] = np.where(m.seen[n][own], np.log10(m.share[n][own]), score[last] + alone[history])
+        need = np.flatnonzero(~m.seen[n][own] & (level.shared & (count > 0))[history])
+        need = need[np.argsort(history[need], kind="stable")]
+        parts.append(send_shares(block, t.group[n - 1], level, seen, lower, history[need], t.row[last[need]], below))
+    words_, count = m.discounts[0], m.count[0][t.own[0]]
     base = np.log10((count + 1) / (words_.total + words_.types + 1))
-    return pa.table({
+    parts.append(pa.table({
+        "block": np.full(rows, block), "group": np.full(rows, -1 - block), "row": np.arange(rows),
         "doc_id": table["doc_id"], "learn": table["learn"], "n_tokens": np.bincount(t.row, minlength=rows),
         "n_known": np.bincount(t.row, count > 0, rows).astype(np.int64),
         "train_tokens": np.full(rows, words_.total, np.int64),
-        "base_score": np.bincount(t.row, base, rows), "score": np.bincount(t.row, score, rows)})
+        "base_score": np.bincount(t.row, base, rows), "score": np.bincount(t.row, score, rows)}))
+    known = pa.concat_tables(parts, promote_options="default")
+    absent = [name for name in SHARES if name not in known.column_names]
+    for name in absent:
+        known = known.append_column(name, pa.nulls(len(known), pa.binary()))
+    return known.select(["group", *SCORES, *SHARES])
+
+
+def send_shares(block: int, group: np.ndarray, level: Level, seen: np.ndarray, lower: np.ndarray,
+                history: np.ndarray, row: np.ndarray, below: np.ndarray) -> pa.Table:
+    """One row per group of histories: what this block saw after them, and the weights it needs.
+
+    Few sums differ, so each is sent as its number in a list of distinct sums.
+    """
+    asked = np.flatnonzero(level.asked)
+    names, cuts = group_cuts(group[asked])
+    needs = np.searchsorted(asked, history)
+    out = {"block": np.full(len(names), block), "group": names}
+    for name, values in (("seen", seen), ("lower", lower)):
+        values = np.where(level.shared, values, 0.0)[asked]
+        coded = [np.unique(values[a:b], return_inverse=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        out[f"{name}_sums"] = pa.array([pack(sums) for sums, _ in coded], pa.binary())
+        out[name] = pa.array([pack(own.astype(np.int32)) for _, own in coded], pa.binary())
+    edges = np.searchsorted(needs, cuts)
+    for name, values in (("need", needs), ("need_row", row), ("need_below", below[history])):
+        out[name] = pa.array([pack((values[a:b] - (start if name == "need" else 0)).astype(np.int64))
+                              for a, b, start in zip(edges[:-1], edges[1:], cuts[:-1], strict=True)], pa.binary())
+    return pa.table(out)
+
+
+def add_weights(asked: pa.Table, shares: pa.Table) -> pa.Table:
+    """For a group of histories, what their weights add to the texts that need them.
+
+    A group of scores passes through.
+    """
+    if not len(shares) or shares["group"][0].as_py() < 0:
+        return shares.select(list(SCORES))
+    asked, shares = asked.sort_by("block"), shares.sort_by("block")
+    count, _, own, _ = add_counts(asked)
+    sums = []
+    for name in ("seen", "lower"):
+        values, starts = joined(shares, f"{name}_sums", np.float64)
+        number, cuts = joined(shares, name, np.int32)
+        sums.append(np.bincount(own, values[number + np.repeat(starts[:-1], np.diff(cuts))], len(count)))
+    need, needs = joined(shares, "need", np.int64)
+    sender = np.repeat(np.arange(len(shares)), np.diff(needs))
+    at = own[need + cuts[sender]]
+    added = log_weight(sums[0][at], sums[1][at], count[at], joined(shares, "need_below", np.int64)[0])
+    text = np.stack([shares["block"].to_numpy()[sender], joined(shares, "need_row", np.int64)[0]])
+    text, own = np.unique(text, axis=1, return_inverse=True)
+    out = pa.table({"block": text[0], "row": text[1], "score": np.bincount(own, added, text.shape[1]).astype(float)})
+    return pa.concat_tables([shares.schema.empty_table().select(list(SCORES)), out], promote_options="default")
 
 
 def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_count: int = MIN_COUNT,
@@ -266,7 +310,7 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     """
     blocks = count_blocks(documents, block_bytes)
     groups = max(1, blocks // 2)
-    docs = in_blocks(documents, blocks, learn=learn).groupBy("block")
+    docs = in_blocks(documents, blocks, learn=learn, code=F.xxhash64("doc_id", "text", learn)).groupBy("block")
     level = F.floor(F.col("group") / groups).alias("level")
     sent, schema = [], f"{DEALT}, keys binary, counts binary, own array<bigint>"
     counted = parts = None
@@ -286,19 +330,19 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
         F.array(*(F.sum(F.col("seen")[k]) for k in range(DISCOUNTED + 1))).alias("seen")).alias("stats"))
     # One row of statistics per order, so the broadcast has `order` rows.
     counted = counted.select("*", level).join(F.broadcast(stats), "level").drop("level")
-    shares = docs.cogroup(counted.groupBy("block")).applyInArrow(
-        lambda t, c: send_shares(t, c, order, groups, min_count),
-        f"{DEALT}, keys binary, seen binary, lower binary")
-    found = counted.withColumn("weight", F.lit(None).cast("binary"))
+    scored = docs.cogroup(counted.groupBy("block")).applyInArrow(
+        lambda t, c: score_block(t, c, order, groups, min_count),
+        ", ".join(["group bigint", *(f"{name} {kind}" for name, kind in (SCORES | SHARES).items())]))
+    whole = None
     for lengths, by_group in sent:
-        if lengths.start < order - 1:
-            own = shares.where((level >= lengths.start) & (level < lengths.stop))
-            found = found.unionByName(by_group.cogroup(own.groupBy("group")).applyInArrow(
-                lambda a, s: backoff_weights(a, s, (order - 1) * groups), f"{DEALT}, weight binary"), allowMissingColumns=True)
-    return docs.cogroup(found.groupBy("block")).applyInArrow(
-        lambda t, f: score_block(t, f, order, groups, min_count),
-        "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-        "base_score double, score double")
+        if lengths.start == 0 or lengths.start < order - 1:
+            own = scored.where((level < lengths.stop) & ((level >= lengths.start) | F.lit(lengths.start == 0)))
+            part = by_group.cogroup(own.groupBy("group")).applyInArrow(
+                add_weights, ", ".join(f"{name} {kind}" for name, kind in SCORES.items()))
+            whole = part if whole is None else whole.union(part)
+    return whole.groupBy("block", "row").agg(
+        *(F.max(name).alias(name) for name in SCORES if name not in ("block", "row", "score")),
+        F.sum("score").alias("score")).drop("block", "row")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
