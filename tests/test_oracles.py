@@ -3,12 +3,14 @@
 import pytest
 
 from tests.frames import assert_same, data_dir, duck
-from tidemark.plans import bars, dataset, features, reports, scores
+from tidemark.plans import bars, dataset, features, reports, research, scores
 
 CASES = [
     ("ingest", bars.ingest_vendor_bars, bars.BARS_SQL, ["symbol", "date"]),
     ("coverage", bars.bar_coverage_report, bars.BAR_COVERAGE_SQL, ["symbol"]),
     ("tick_bars", bars.ticks_to_bars, bars.DAILY_TICK_BARS_SQL, ["symbol", "bucket_start"]),
+    ("bar_revisions", bars.bar_revisions, bars.BAR_REVISIONS_SQL, ["symbol", "bucket_start"]),
+    ("score_profile", research.score_return_profile, research.SCORE_RETURN_PROFILE_SQL, ["model", "role", "tenth"]),
     ("price_range", features.price_range, features.PRICE_RANGE_SQL, ["symbol", "date"]),
     ("forward_label", features.forward_label, features.FORWARD_LABEL_SQL, ["symbol", "date"]),
     ("log_return", features.log_return, features.LOG_RETURN_SQL, ["symbol", "date"]),

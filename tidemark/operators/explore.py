@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +83,6 @@ def feature_histograms(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEA
 
 def _moment_partials(keys: list[str], cols: list[str]):
     """Per-partition centred moments (count, means, co-moment matrix) per group."""
-    import numpy as np
     import pandas as pd
 
     def run(batches):
@@ -110,7 +112,6 @@ def _moment_partials(keys: list[str], cols: list[str]):
 
 def _merge_to_corr(keys: list[str], cols: list[str]):
     """Merge a group's partial moments and emit every ordered pair's Pearson r."""
-    import numpy as np
     import pandas as pd
     k = len(cols)
 
@@ -232,3 +233,56 @@ def feature_series(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURE
     df = df.withColumn("role", F.when(i <= F.floor(n * F.lit(cuts[0])), "train")
                        .when(i <= F.floor(n * F.lit(cuts[1])), "val").otherwise("test"))
     return to_long(df.select(*keys, "date", "role", *cols), cols, [*keys, "date", "role"])
+
+
+def feature_drift(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURES), keys=("symbol",),
+                  role: str = "role") -> DataFrame:
+    """How far val and test values have moved away from train, per series and column.
+
+    ``mean_shift`` counts in train standard deviations (NULL if all train values are equal), ``ks`` is
+    the largest gap between the shares of values up to any number, and ``outside`` the share of
+    values beyond the train range. Series without train rows are left out.
+
+    Values are counted per role first, so one sorted window over distinct values serves both roles.
+    """
+    keys = [*keys_of(keys), "feature"]
+    long = to_long(features, cols, [*keys[:-1], role])
+    roles = ("train", "val", "test")
+    counts = long.groupBy(*keys, "value").agg(*(F.count_if(F.col(role) == r).alias(r) for r in roles))
+    group, so_far = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("value").rowsBetween(
+        Window.unboundedPreceding, 0)
+    in_train, value = F.when(F.col("train") > 0, F.col("value")), F.col("value")
+    train_mean = F.try_divide(F.sum(value * F.col("train")).over(group), F.sum("train").over(group))
+    df = counts.withColumns({"_lo": F.min(in_train).over(group), "_hi": F.max(in_train).over(group), "_mean": train_mean,
+                             **{f"_share_{r}": F.try_divide(F.sum(r).over(so_far), F.sum(r).over(group)) for r in roles}})
+    beyond = (value < F.col("_lo")) | (value > F.col("_hi"))
+    deviation = F.sqrt(F.sum(F.col("train") * F.pow(value - F.col("_mean"), 2)) / F.sum("train"))
+    moved = lambda r: F.struct(
+        F.lit(r).alias("role"), F.sum(r).alias("rows"),
+        F.when(F.first("_lo") < F.first("_hi"), F.try_divide(
+            F.try_divide(F.sum(F.col(r) * (value - F.col("_mean"))), F.sum(r)), deviation)).alias("mean_shift"),
+        F.max(F.abs(F.col("_share_train") - F.col(f"_share_{r}"))).alias("ks"),
+        F.try_divide(F.sum(F.when(beyond, F.col(r)).otherwise(0)), F.sum(r)).alias("outside"))
+    out = df.where("_mean IS NOT NULL").groupBy(*keys).agg(F.array(moved("val"), moved("test")).alias("_m"))
+    return out.select(*keys, F.inline("_m")).where("rows > 0")
+
+
+def pooled_correlation(features: DataFrame, cols: Sequence[str] = tuple(REAL_FEATURES)) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns over the complete rows of all series together.
+
+    NULL for columns without variance and for fewer than two rows.
+    """
+    rows = features.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna("any")
+    if len(rows.take(2)) < 2:
+        matrix = np.full((len(cols), len(cols)), np.nan)
+    else:
+        # Columns are centred first: raw squares of large volumes would lose the digits that matter.
+        middle = rows.agg(*(F.avg(c).alias(c) for c in cols)).first()
+        spread = rows.agg(*(F.max(c) > F.min(c) for c in cols)).first()
+        centred = rows.select(*((F.col(c) - F.lit(middle[c])).alias(c) for c in cols))
+        vectors = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(centred).select("_v")
+        matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+        matrix[~np.array(spread), :] = matrix[:, ~np.array(spread)] = np.nan
+    found = [(a, b, None if np.isnan(matrix[i, j]) else float(matrix[i, j]))
+             for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return features.sparkSession.createDataFrame(found, "feature_a string, feature_b string, r double")

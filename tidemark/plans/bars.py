@@ -46,6 +46,11 @@ def ticks_to_bars(spark: SparkSession, data_dir: str, interval: str = "1 day") -
     return tick_src.ticks_to_bars(read_table(spark, data_dir, "trade_ticks"), interval)
 
 
+def bar_revisions(spark: SparkSession, data_dir: str, interval: str = "1 day") -> DataFrame:
+    """Final bars beside the bars known when their day (or hour) ended, without trades reported late."""
+    return tick_src.bar_revisions(read_table(spark, data_dir, "trade_ticks"), interval)
+
+
 # DuckDB statements stating what the jobs above return, over the input tables
 # registered as views under their own names.
 BARS_SQL = """
@@ -78,3 +83,23 @@ SELECT symbol, bucket_start, arg_min(price, (trade_ts, tick_id)) AS open, max(pr
        CAST(sum(qty) AS BIGINT) AS volume, count(*) AS trades
 FROM t GROUP BY symbol, bucket_start
 """
+
+BAR_REVISIONS_SQL = """
+WITH first_rows AS (
+  SELECT tick_id, min(struct_pack(recv_ts := recv_ts, symbol := symbol, trade_ts := trade_ts,
+                                  price := price, qty := qty)) AS r
+  FROM trade_ticks WHERE price IS NOT NULL AND qty IS NOT NULL GROUP BY tick_id),
+t AS (
+  SELECT r.symbol AS symbol, tick_id, r.trade_ts AS trade_ts, r.price AS price, r.qty AS qty, r.recv_ts AS recv_ts,
+         date_trunc('day', r.trade_ts AT TIME ZONE 'UTC') AS bucket_start
+  FROM first_rows),
+k AS (SELECT *, recv_ts AT TIME ZONE 'UTC' >= bucket_start + INTERVAL 1 DAY AS late FROM t)
+SELECT symbol, bucket_start, arg_min(price, (trade_ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (trade_ts, tick_id)) AS close, CAST(sum(qty) AS BIGINT) AS volume,
+       arg_min(price, (trade_ts, tick_id)) FILTER (WHERE NOT late) AS known_open,
+       max(price) FILTER (WHERE NOT late) AS known_high, min(price) FILTER (WHERE NOT late) AS known_low,
+       arg_max(price, (trade_ts, tick_id)) FILTER (WHERE NOT late) AS known_close,
+       CAST(coalesce(sum(qty) FILTER (WHERE NOT late), 0) AS BIGINT) AS known_volume,
+       count(*) FILTER (WHERE late) AS late_trades, max(recv_ts) AS complete_ts
+FROM k GROUP BY symbol, bucket_start
+"""

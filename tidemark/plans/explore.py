@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import explore as ex
+from tidemark.operators.dataset import chrono_split
 from tidemark.operators.indicators import FEATURE_COLUMNS, REAL_FEATURES
 from tidemark.plans.features import load_features
+from tidemark.session import cut_lineage
 
 
 def indicator_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,13 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_series(spark: SparkSession, data_dir: str, cuts=(0.5, 0.75)) -> DataFrame:
     """Long series of the real features with an exploratory role."""
     return ex.feature_series(load_features(spark, data_dir), REAL_FEATURES, cuts)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each real feature has moved in val and test from what models see in training."""
+    return ex.feature_drift(chrono_split(load_features(spark, data_dir)))
+
+
+def pooled_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of real features over all symbols together."""
+    return ex.pooled_correlation(cut_lineage(load_features(spark, data_dir).select(*REAL_FEATURES)))
