@@ -7,6 +7,7 @@ from tests.bars import day
 from tidemark.operators import explore as ex
 from tidemark.operators import research as rs
 from tidemark.operators import trades as tr
+from tidemark.plans import research, scores
 from tidemark.sources.ticks import bar_revisions
 
 SCORED = "model string, symbol string, role string, date date, pred_up_proba double, return_b1d double"
@@ -150,3 +151,14 @@ def test_a_late_trade_changes_only_the_final_bar(spark):
     assert (a["close"], a["volume"], a["known_close"], a["known_high"], a["known_volume"], a["late_trades"]) \
         == (12.0, 12, 10.0, 10.0, 5, 1)
     assert (b["open"], b["known_open"], b["known_low"], b["known_volume"], b["late_trades"]) == (1.0, None, None, 0, 1)
+
+
+def test_result_tables_are_written(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    for job, name, keys in ((scores.vector_backtest, "vector_backtest", ["model", "symbol", "date"]),
+                            (research.next_open_orders, "orders", ["model", "symbol"])):
+        got = job(spark, data, out_dir=str(tmp_path)).orderBy(*keys).collect()
+        assert got and got == spark.read.parquet(str(tmp_path / name)).orderBy(*keys).collect()
+    research.tuned_thresholds(spark, data, out_dir=str(tmp_path))
+    pairs = spark.read.parquet(str(tmp_path / "threshold_results"))
+    assert {r["count"] for r in pairs.groupBy("model", "role").count().collect()} == {66}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import indicators as ind
@@ -15,18 +13,11 @@ from tidemark.plans.bars import BARS_SQL, load_bars
 from tidemark.plans.features import FORWARD_LABEL_SQL
 from tidemark.plans.scores import (CLEAN_SCORES_SQL, KEYS, load_scored_bars, load_scored_returns, load_scores,
                                    sized_bars_of)
-from tidemark.session import cut_lineage, scratch_path
+from tidemark.session import cut_lineage, written
 
 CUTS = tuple(k / 100 for k in range(30, 41))
 
 
-def _written(spark: SparkSession, table: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """``table`` as read back from ``out_dir``, or from a new folder beside the checkpoints."""
-    path = f"{out_dir or scratch_path(spark, uuid.uuid4().hex)}/{name}"
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def score_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do higher scores mean better next days? Hit rate and next return per tenth of the scores."""
     labels = ind.add_forward_label(load_bars(spark, data_dir)).select(
@@ -49,7 +40,7 @@ def tuned_thresholds(spark: SparkSession, data_dir: str, commission: float = 0.0
     checkpoints without one.
     """
     results = rs.threshold_results(load_scored_returns(spark, data_dir), CUTS, commission)
-    return rs.best_thresholds(_written(spark, results, out_dir, "threshold_results"))
+    return rs.best_thresholds(written(results, "threshold_results", out_dir))
 
 
 def timing_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +56,7 @@ def next_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     sized = cut_lineage(sized_bars_of(load_scored_bars(spark, data_dir).where("role = 'test'")))
     orders = rs.next_orders(sized, tr.atr_lots(sized, KEYS))
-    return _written(spark, orders.drop("role"), out_dir, "orders")
+    return written(orders.drop("role"), "orders", out_dir)
 
 
 # Tenths of all scores of a model and role, numbered by one plain sort.

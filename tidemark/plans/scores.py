@@ -14,7 +14,7 @@ from tidemark.operators import returns as ret
 from tidemark.operators import signals as sig
 from tidemark.plans.bars import BARS_SQL, load_bars
 from tidemark.plans.features import FORWARD_LABEL_SQL, load_features
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, written
 from tidemark.sources.scores import SCORE_KEYS, clean_scores
 from tidemark.sources.tables import read_table
 
@@ -243,9 +243,13 @@ def drop_internal_keep(df: DataFrame, keep) -> DataFrame:
 
 
 def vector_backtest(spark: SparkSession, data_dir: str, role: str = "test", down: float = 0.32,
-                    up: float = 0.35, commission: float = 0.002) -> DataFrame:
-    """Column-wise backtest of the long-only and long-short rules on one role."""
-    return vector_backtest_of(load_scored_returns(spark, data_dir), role, down, up, commission)
+                    up: float = 0.35, commission: float = 0.002, out_dir: str | None = None) -> DataFrame:
+    """Column-wise backtest of the long-only and long-short rules on one role.
+
+    The table is written to ``vector_backtest`` in ``out_dir``, or beside the checkpoints without one.
+    """
+    result = vector_backtest_of(load_scored_returns(spark, data_dir), role, down, up, commission)
+    return written(result, "vector_backtest", out_dir)
 
 
 def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:

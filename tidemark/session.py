@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +81,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def written(table: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """``table`` as read back from ``out_dir/name``, or from a new folder beside the checkpoints."""
+    spark = table.sparkSession
+    path = os.path.join(out_dir or scratch_path(spark, uuid.uuid4().hex), name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
