@@ -63,3 +63,11 @@ def test_odd_rows(spark):
     assert len(got) == len(ODD) and not any(got[i].sampled for i in (0, 1, 2))
     assert all(0 < got[i].chance <= 1 for i in range(3, len(ODD)))
     assert mix_sources(frame(spark, [])).count() == 0 and mix_sources(frame(spark, [None, ""])).count() == 2
+
+
+def test_extra_columns_are_kept_whatever_their_names(spark):
+    rows = [(i, f"word {i} " * 20, "en", "web", i, i + 1, i + 2, i + 3) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, "
+                                       "cell_source int, Cell int, cell_chance int, tokens int")
+    got = mix_sources(docs).collect()
+    assert [tuple(r)[:8] for r in sorted(got)] == rows

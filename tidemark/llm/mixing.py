@@ -123,15 +123,20 @@ def mix_sources(documents: DataFrame, power: float = POWER, seed: int = 0, keep:
     tokens, count = cells.agg(F.sum("tokens"), F.count("*")).first()
     size = keep * (tokens or 1)
     cells = unmet_shares(rake(reachable_shares(tempered_shares(cells, power), size), size))
-    chances = cells.select(*(F.col(name).alias(f"cell_{name}") for name in MARGINS), "unmet",
-                           F.least(F.lit(1.0), F.col("weight") * size / F.col("tokens")).alias("cell_chance"))
+    # One struct travels with the documents, under a name that none of their columns has.
+    cell = "cell"
+    while cell.lower() in {name.lower() for name in documents.columns}:
+        cell += "_"
+    chances = cells.select(F.struct(
+        *MARGINS, "unmet", F.least(F.lit(1.0), F.col("weight") * size / F.col("tokens")).alias("chance")).alias(cell))
     if count <= MOST_BROADCAST_ROWS:
         chances = F.broadcast(chances)
-    same = [documents[name].eqNullSafe(chances[f"cell_{name}"]) for name in MARGINS]
+    same = [documents[name].eqNullSafe(chances[cell][name]) for name in MARGINS]
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chance = F.when(F.col("n_tokens") > 0, F.col("cell_chance")).otherwise(0.0)
-    return documents.drop("chance", "unmet", "sampled").join(chances, same, "left").withColumn("chance", chance) \
-        .withColumn("sampled", draw < F.col("chance")).drop("cell_chance", *(f"cell_{name}" for name in MARGINS))
+    drawn = documents.drop("chance", "unmet", "sampled").join(chances, same, "left")
+    chance = F.when(F.col("n_tokens") > 0, F.col(cell)["chance"]).otherwise(0.0)
+    return drawn.withColumn("chance", chance).withColumn("unmet", F.col(cell)["unmet"]) \
+        .withColumn("sampled", draw < F.col("chance")).drop(cell)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
