@@ -43,6 +43,19 @@ SCORES = {"block": "bigint", "row": "bigint", "doc_id": "bigint", "learn": "bool
 SHARES = dict.fromkeys(("seen", "seen_sums", "lower", "lower_sums", "need", "need_row", "need_below"), "binary")
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, where each occurs first, and the number of each given key among them.
+
+    As `numpy.unique`, but by the fast sort that need not keep the order of equal keys.
+    """
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.r_[True, ranked[1:] != ranked[:-1]] if len(keys) else np.zeros(0, bool)
+    starts, own = np.flatnonzero(new), np.empty(len(keys), np.int64)
+    own[order] = np.cumsum(new) - 1
+    return ranked[starts], np.minimum.reduceat(order, starts) if len(keys) else starts, own
+
+
 class Tokens:
     """A block's tokens and its distinct n-grams: lower-cased words, then one end per text."""
 
@@ -54,8 +67,7 @@ class Tokens:
         self.start, self.keys, self.sample, self.own, self.group = [], [], [], [], []
         for n in range(1, order + 1):
             start = np.flatnonzero(within_row(self.row, n))
-            keys, sample, own = np.unique(
-                grams(self.code, n)[start], return_index=True, return_inverse=True)
+            keys, sample, own = distinct(grams(self.code, n)[start])
             at = np.full(len(self.row), -1)
             at[start] = own
             self.start.append(start)
@@ -193,7 +205,7 @@ def summed_up(count: np.ndarray) -> list[int]:
 def add_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of a partition's n-grams over all blocks, and where each was first listed."""
     keys, cuts = joined(table, "keys", np.uint64)
-    _, first, own = np.unique(keys, return_index=True, return_inverse=True)
+    _, first, own = distinct(keys)
     counts, _ = joined(table, "counts", np.int32)
     return np.bincount(own, counts, len(first)).astype(np.int64), first, own, cuts
 
