@@ -92,3 +92,29 @@ def test_stop_exits_match_a_walk_over_all_bars(spark, n_atr, stop_loss, take_pro
         date, price, why = first_touch(lot, by_symbol[lot["symbol"]], n_atr, stop_loss, take_profit)
         assert (r["exit_date"], r["exit_reason"]) == (date, why) and abs(r["exit_price"] - price) < 1e-9
         assert abs(r["pnl"] - lot["side"] * lot["units"] * (price - lot["entry_price"])) < 1e-6
+
+
+def test_stop_levels_match_a_walk_and_rows_are_not_sorted(spark):
+    """Long lots that cross blocks of bars, with bars whose ATR does not count."""
+    bars = spark.range(1500).selectExpr(
+        "'m' AS model", "'X' AS symbol", "'val' AS role", "date_add(date'2001-01-01', int(id)) AS date", "100.0 + id % 7 AS open",
+        "108.0D AS high", "99.0D AS low", "101.0D AS close", "IF(id % 100 = 3, IF(id = 1203, -1, 1), 0) AS signal",
+        "IF(id % 5 = 0, NULL, 9 - id / 200 + id % 3) AS atr", "IF(id % 4 = 1, 0, 10) AS size")
+    runs = tr.with_lot_runs(bars, KEYS)
+    lots, rows = tr.atr_lots(runs, KEYS).collect(), bars.orderBy("date").collect()
+    levels = tr.stop_levels(tr.atr_lots(runs, KEYS), runs, KEYS, 3.0)
+    found = {(r["trade_id"], r["date"]): (r["stop"], r["target"]) for r in levels.collect()}
+    expected = {}
+    for lot in lots:
+        m = None
+        for r in rows:
+            if lot["entry_date"] <= r["date"] <= lot["exit_date"]:
+                if r["size"] and r["atr"] is not None:
+                    m = r["atr"] if m is None else min(m, r["atr"])
+                move = None if m is None else 3 * lot["side"] * m
+                expected[lot["trade_id"], r["date"]] = (None, None) if m is None else (
+                    lot["entry_price"] - move, lot["entry_price"] + move)
+    assert found.keys() == expected.keys() and len(found) > 5000
+    assert all(a == b or max(abs(x - y) for x, y in zip(a, b)) < 1e-9 for a, b in ((found[k], v) for k, v in expected.items()))
+    plan = levels._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[:plan.index("Generate")]
