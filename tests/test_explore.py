@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from tidemark.operators import explore as ex
+from tidemark.plans import features
 
 COLS = ["a", "b", "flag", "empty"]
 
@@ -88,3 +89,12 @@ def test_feature_histograms_match_brute_force(spark):
                     width = (hi - lo) / bins
                     assert math.isclose(r["density"], r["rows"] / (len(x) * width), rel_tol=1e-9)
     assert len(got) == expected
+
+
+def test_feature_tasks_are_sized_by_their_bars(spark, tmp_path, monkeypatch):
+    spark.range(660).selectExpr(
+        "concat('S', id % 11, '.csv') AS src_file", "date_add(date'2000-01-01', int(id div 11)) AS bar_date",
+        *(f"100 + sin(id) + {k} AS {c}" for k, c in enumerate(("low", "open", "close", "adj_close", "high"))),
+        "double(1000 + id) AS volume").write.parquet(str(tmp_path / "vendor_bars.parquet"))
+    monkeypatch.setattr(features, "BARS_PER_TASK", 64)
+    assert features.load_features(spark, str(tmp_path)).rdd.getNumPartitions() == 11

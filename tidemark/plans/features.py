@@ -17,6 +17,8 @@ from tidemark.operators import signals as sig
 from tidemark.plans.bars import BARS_SQL, load_bars
 
 W = ind.DEFAULT_WINDOWS
+#: A bar takes few bytes, but its features take many, so feature tasks are sized by their bars.
+BARS_PER_TASK = 4096
 
 
 def _cols(prefix_fmt: list[str], windows=W) -> list[str]:
@@ -147,7 +149,7 @@ def sma_cross_signal(spark: SparkSession, data_dir: str, short_win: int = 10,
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete-row feature table of all ingested symbols."""
-    return ind.feature_table(_bars(spark, data_dir))
+    return ind.feature_table(load_bars(spark, data_dir, bars_per_task=BARS_PER_TASK))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
