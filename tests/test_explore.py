@@ -98,3 +98,10 @@ def test_feature_tasks_are_sized_by_their_bars(spark, tmp_path, monkeypatch):
         "double(1000 + id) AS volume").write.parquet(str(tmp_path / "vendor_bars.parquet"))
     monkeypatch.setattr(features, "BARS_PER_TASK", 64)
     assert features.load_features(spark, str(tmp_path)).rdd.getNumPartitions() == 11
+
+
+def test_long_rows_stay_in_their_partition(spark):
+    """A profile needs no shuffle beyond the one that brought each series together."""
+    df = frame(spark).repartition(5, "symbol")
+    for out in (ex.feature_profile(df, COLS), ex.feature_drift(df.selectExpr("*", "if(i < 4, 'train', 'val') AS role"), COLS)):
+        assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -1,9 +1,9 @@
 """Exploration tables over the feature table: flag rates, histograms,
 correlations, column profiles and long feature series.
 
-Wide-to-long reshapes use ``unpivot``; per-(symbol, feature) statistics are
-then grouped or windowed on keys that the symbol partitioning already
-clusters, so they add no shuffle of their own beyond the final aggregate.
+Wide-to-long reshapes keep the partitioning of their input; per-(symbol,
+feature) statistics are then grouped or windowed on keys that the symbol
+partitioning already clusters, so they add no shuffle of their own.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ def first_half(df: DataFrame, keys=("symbol",)) -> DataFrame:
 
 def to_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str], name: str = "feature",
             value: str = "value") -> DataFrame:
-    """One row per key and column, with the value as double."""
-    return (df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
-            .unpivot(list(keys), list(cols), name, value))
+    """One row per key and column, with the value as double; rows stay in their partition."""
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    names = F.array(*[F.lit(c) for c in cols])
+    return df.select(*keys, F.posexplode(values).alias("_at", value)).select(*keys, names[F.col("_at")].alias(name), value)
 
 
 def indicator_rates(features: DataFrame, flags: Sequence[str] = tuple(FLAG_FEATURES),
