@@ -91,11 +91,21 @@ def test_feature_histograms_match_brute_force(spark):
     assert len(got) == expected
 
 
-def test_feature_tasks_are_sized_by_their_bars(spark, tmp_path, monkeypatch):
-    spark.range(660).selectExpr(
+def write_bars(spark, path, rows):
+    spark.range(rows).selectExpr(
         "concat('S', id % 11, '.csv') AS src_file", "date_add(date'2000-01-01', int(id div 11)) AS bar_date",
         *(f"100 + sin(id) + {k} AS {c}" for k, c in enumerate(("low", "open", "close", "adj_close", "high"))),
-        "double(1000 + id) AS volume").write.parquet(str(tmp_path / "vendor_bars.parquet"))
+        "double(1000 + id) AS volume").write.parquet(str(path / "vendor_bars.parquet"))
+
+
+def test_feature_tasks_are_no_more_than_cores_need(spark, tmp_path):
+    """Every task prepares all indicators first, so small ones cost more than they share out."""
+    write_bars(spark, tmp_path, 40000)
+    assert features.load_features(spark, str(tmp_path)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 1
+
+
+def test_feature_tasks_are_sized_by_their_bars(spark, tmp_path, monkeypatch):
+    write_bars(spark, tmp_path, 660)
     monkeypatch.setattr(features, "BARS_PER_TASK", 64)
     assert features.load_features(spark, str(tmp_path)).rdd.getNumPartitions() == 11
 
