@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import (BLOCK_BYTES, answer, count_blocks, deal, group_cuts, hash_group,
-                                 in_blocks, in_group_order, joined, pack)
+                                 in_blocks, in_group_order, joined, pack, pack_texts, unpack_texts)
 from tidemark.llm.words import grams, within_row, words
 from tidemark.sources.tables import read_table
 
@@ -40,6 +40,8 @@ FIRST, SHARED = 1, 2
 #: Scores of a block's texts, and what it tells a group of histories.
 SCORES = {"block": "bigint", "row": "bigint", "doc_id": "bigint", "learn": "boolean", "n_tokens": "bigint",
           "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
+#: Weights that a group of histories adds to a block's texts, packed: the texts' places and the sums.
+WEIGHTS = {"rows": "binary", "weights": "binary"}
 SHARES = dict.fromkeys(("seen", "seen_sums", "lower", "lower_sums", "need", "need_row", "need_below"), "binary")
 
 
@@ -51,30 +53,33 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     ranked = keys[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]] if len(keys) else np.zeros(0, bool)
-    starts, own = np.flatnonzero(new), np.empty(len(keys), np.int64)
-    own[order] = np.cumsum(new) - 1
+    starts, own = np.flatnonzero(new), np.empty(len(keys), np.int32)
+    own[order] = np.cumsum(new, dtype=np.int32) - 1
     return ranked[starts], np.minimum.reduceat(order, starts) if len(keys) else starts, own
 
 
 class Tokens:
-    """A block's tokens and its distinct n-grams: lower-cased words, then one end per text."""
+    """A block's tokens and its distinct n-grams: lower-cased words, then one end per text.
+
+    Places and numbers within a block take 32 bits, as a task holds many of them at once.
+    """
 
     def __init__(self, docs: pa.Table, order: int, groups: int) -> None:
         row, code = words(docs["text"], lower=True)
         rows = np.arange(docs.num_rows)
         ends = np.searchsorted(row, rows, "right")
-        self.row, self.code = np.insert(row, ends, rows), np.insert(code, ends, END)
+        self.row, self.code = np.insert(row.astype(np.int32), ends, rows), np.insert(code, ends, END)
         self.start, self.keys, self.sample, self.own, self.group = [], [], [], [], []
         for n in range(1, order + 1):
-            start = np.flatnonzero(within_row(self.row, n))
+            start = np.flatnonzero(within_row(self.row, n)).astype(np.int32)
             keys, sample, own = distinct(grams(self.code, n)[start])
-            at = np.full(len(self.row), -1)
+            at = np.full(len(self.row), -1, np.int32)
             at[start] = own
             self.start.append(start)
             self.keys.append(keys)
             self.sample.append(start[sample])
             self.own.append(at)
-            self.group.append(hash_group(keys, groups) + (n - 1) * groups)
+            self.group.append((hash_group(keys, groups) + (n - 1) * groups).astype(np.int32))
 
 
 class Discounts:
@@ -110,9 +115,9 @@ class Level:
 
     def take(self, answers: pa.Table) -> None:
         """Take over the answers to the n-grams that were asked about."""
-        if "total" in answers.column_names:
-            self.count[self.asked] = in_group_order(answers, "total", np.int64)
         self.mark[self.asked] = in_group_order(answers, "mark", np.uint8)
+        if "total" in answers.column_names:
+            self.count[self.asked & self.shared] = in_group_order(answers, "total", np.int64)
 
     @property
     def shared(self) -> np.ndarray:
@@ -177,6 +182,7 @@ def send_counts(table: pa.Table, counted: pa.Table | None, lengths: range, group
     `own` sums up the others, which get no further: occurrences, distinct n-grams, and how many were
     seen 1, 2, ... times.
     """
+    table = unpack_texts(table)
     t = Tokens(table, lengths.stop, groups)
     levels, block, parts = levels_of(t, table, counted, groups), table["block"][0].as_py(), []
     for n in lengths:
@@ -211,12 +217,14 @@ def add_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def total_counts(table: pa.Table) -> pa.Table:
-    """Answers each block's n-grams with their total count, and marks them."""
+    """Marks each block's n-grams, and answers those that other blocks have too with their total count."""
     table = table.sort_by("block")
     total, first, own, cuts = add_counts(table)
-    mark = (np.bincount(own, minlength=len(first)) > 1)[own].astype(np.uint8) * np.uint8(SHARED)
+    shared = (np.bincount(own, minlength=len(first)) > 1)[own]
+    mark = shared.astype(np.uint8) * np.uint8(SHARED)
     mark[first] |= FIRST
-    return answer(table, cuts, total=total[own], mark=mark)
+    marks = answer(table, cuts, mark=mark)
+    return answer(table, np.r_[0, np.cumsum(shared)][cuts], total=total[own[shared]]).append_column("mark", marks["mark"])
 
 
 def count_counts(table: pa.Table) -> pa.Table:
@@ -234,7 +242,7 @@ def score_block(table: pa.Table, counted: pa.Table, order: int, groups: int, min
     the order of the keys it was sent, and the places where a text needs a weight. The scores go to a
     group of their own. Texts are in the order of their codes, so a repeated task numbers them alike.
     """
-    table = table.sort_by("code")
+    table = unpack_texts(table).sort_by("code")
     t = Tokens(table, order, groups)
     m, block, rows = Model(t, table, counted, groups, min_count), table["block"][0].as_py(), table.num_rows
     score, parts = np.log10(m.share[0][t.own[0]]), []
@@ -273,7 +281,7 @@ def send_shares(block: int, group: np.ndarray, level: Level, seen: np.ndarray, l
     asked = np.flatnonzero(level.asked)
     names, cuts = group_cuts(group[asked])
     needs = np.searchsorted(asked, history)
-    out = {"block": np.full(len(names), block), "group": names}
+    out = {"block": np.full(len(names), block), "group": names.astype(np.int64)}
     for name, values in (("seen", seen), ("lower", lower)):
         values = np.where(level.shared, values, 0.0)[asked]
         coded = [np.unique(values[a:b], return_inverse=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -292,7 +300,10 @@ def add_weights(asked: pa.Table, shares: pa.Table) -> pa.Table:
     A group of scores passes through.
     """
     if not len(shares) or shares["group"][0].as_py() < 0:
-        return shares.select(list(SCORES))
+        scores = shares.select(list(SCORES))
+        for name in WEIGHTS:
+            scores = scores.append_column(name, pa.nulls(len(scores), pa.binary()))
+        return scores
     asked, shares = asked.sort_by("block"), shares.sort_by("block")
     count, _, own, _ = add_counts(asked)
     sums = []
@@ -304,10 +315,28 @@ def add_weights(asked: pa.Table, shares: pa.Table) -> pa.Table:
     sender = np.repeat(np.arange(len(shares)), np.diff(needs))
     at = own[need + cuts[sender]]
     added = log_weight(sums[0][at], sums[1][at], count[at], joined(shares, "need_below", np.int64)[0])
-    text = np.stack([shares["block"].to_numpy()[sender], joined(shares, "need_row", np.int64)[0]])
-    text, own = np.unique(text, axis=1, return_inverse=True)
-    out = pa.table({"block": text[0], "row": text[1], "score": np.bincount(own, added, text.shape[1]).astype(float)})
-    return pa.concat_tables([shares.schema.empty_table().select(list(SCORES)), out], promote_options="default")
+    row, _ = joined(shares, "need_row", np.int64)
+    block, rows, weights = shares["block"], [], []
+    for first, end in zip(needs[:-1], needs[1:], strict=True):
+        texts, text = np.unique(row[first:end], return_inverse=True)
+        rows.append(pack(texts))
+        weights.append(pack(np.bincount(text, added[first:end], len(texts)).astype(float)))
+    out = pa.table({"block": block, "rows": pa.array(rows, pa.binary()), "weights": pa.array(weights, pa.binary())})
+    empty = pa.schema([*(shares.schema.field(name) for name in SCORES), *((name, pa.binary()) for name in WEIGHTS)]).empty_table()
+    return pa.concat_tables([empty, out], promote_options="default")
+
+
+def whole_scores(table: pa.Table) -> pa.Table:
+    """Scores of a block's texts with all weights added."""
+    texts = table.filter(pc.is_valid(table["row"])).sort_by("row")
+    added = table.filter(pc.is_valid(table["rows"])).sort_by([("rows", "ascending"), ("weights", "ascending")])
+    row, weight = joined(added, "rows", np.int64)[0], joined(added, "weights", np.float64)[0]
+    score = texts["score"].to_numpy() + np.bincount(row, weight, len(texts))
+    return texts.select([c for c in SCORES if c not in ("block", "row", "score")]).append_column("score", pa.array(score))
+
+
+def columns(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
 
 def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_count: int = MIN_COUNT,
@@ -322,7 +351,9 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     """
     blocks = count_blocks(documents, block_bytes)
     groups = max(1, blocks // 2)
-    docs = in_blocks(documents, blocks, learn=learn, code=F.xxhash64("doc_id", "text", learn)).groupBy("block")
+    docs = in_blocks(documents, blocks, learn=learn, code=F.xxhash64("doc_id", "text", learn))
+    kinds = "".join(f", {c} array<{kind}>" for c, kind in docs.drop("block", "text").dtypes)
+    docs = docs.mapInArrow(pack_texts, f"block bigint, text binary, size array<bigint>{kinds}").groupBy("block")
     level = F.floor(F.col("group") / groups).alias("level")
     sent, schema = [], f"{DEALT}, keys binary, counts binary, own array<bigint>"
     counted = parts = None
@@ -343,18 +374,15 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, min_cou
     # One row of statistics per order, so the broadcast has `order` rows.
     counted = counted.select("*", level).join(F.broadcast(stats), "level").drop("level")
     scored = docs.cogroup(counted.groupBy("block")).applyInArrow(
-        lambda t, c: score_block(t, c, order, groups, min_count),
-        ", ".join(["group bigint", *(f"{name} {kind}" for name, kind in (SCORES | SHARES).items())]))
+        lambda t, c: score_block(t, c, order, groups, min_count), columns({"group": "bigint"} | SCORES | SHARES))
     whole = None
     for lengths, by_group in sent:
         if lengths.start == 0 or lengths.start < order - 1:
             own = scored.where((level < lengths.stop) & ((level >= lengths.start) | F.lit(lengths.start == 0)))
-            part = by_group.cogroup(own.groupBy("group")).applyInArrow(
-                add_weights, ", ".join(f"{name} {kind}" for name, kind in SCORES.items()))
+            part = by_group.cogroup(own.groupBy("group")).applyInArrow(add_weights, columns(SCORES | WEIGHTS))
             whole = part if whole is None else whole.union(part)
-    return whole.groupBy("block", "row").agg(
-        *(F.max(name).alias(name) for name in SCORES if name not in ("block", "row", "score")),
-        F.sum("score").alias("score")).drop("block", "row")
+    return whole.groupBy("block").applyInArrow(
+        whole_scores, columns({name: kind for name, kind in SCORES.items() if name not in ("block", "row")}))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
